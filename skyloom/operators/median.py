@@ -24,17 +24,24 @@ from pyspark.sql import functions as F
 
 def median_by(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
               partial: Sequence[Column] = (), final: Sequence[Column] = (),
-              count_out: str = "n") -> DataFrame:
+              count_out: str = "n", distinct_by: Sequence[str] = ()) -> DataFrame:
     """Per ``keys``: the continuous (interpolated) median of ``value`` and its count.
 
     Rows with a null ``value`` are ignored.  ``partial`` are aggregate columns
     evaluated per (keys, value); ``final`` are aggregate columns over those
     partial columns per ``keys`` (for example ``min`` of a partial ``min``).
     Also available to ``final``: ``_c`` (rows per value) and ``value``.
+
+    ``distinct_by`` names further columns that identify a row: rows equal in
+    keys, value and those columns count once.  The rows are then shuffled once
+    by (keys, value), which spreads a hot group over its distinct values, and
+    both the de-duplication and the value counts run on that partitioning.
     """
     keys = list(keys)
-    counted = (df.where(F.col(value).isNotNull())
-                 .groupBy(*keys, value)
+    rows = df.where(F.col(value).isNotNull())
+    if distinct_by:
+        rows = rows.repartition(*keys, value).dropDuplicates([*keys, value, *distinct_by])
+    counted = (rows.groupBy(*keys, value)
                  .agg(F.count(F.lit(1)).alias("_c"), *partial))
     w = Window.partitionBy(*keys).orderBy(value)
     ranked = (counted

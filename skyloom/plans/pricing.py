@@ -71,12 +71,10 @@ def flights_with_route(flights: DataFrame, routes: DataFrame) -> DataFrame:
 
 def _history(segments: DataFrame, flights: DataFrame, routes: DataFrame, as_of) -> DataFrame:
     """Sales history with an extra exact decimal ``median_exact`` column."""
-    sold = (segments.where(F.col("price").isNotNull())
-                    .select("ticket_no", "flight_id", "fare_conditions", "price")
-                    .dropDuplicates())
+    sold = segments.select("ticket_no", "flight_id", "fare_conditions", "price")
     stats = median_by(
         sold, ["flight_id", "fare_conditions"], "price", out="median_exact",
-        partial=[],
+        distinct_by=["ticket_no"], partial=[],
         final=[F.min("price").alias("min_price"),
                F.max("price").alias("max_price"),
                F.sum(F.col("price") * F.col("_c")).alias("_sum")],
