@@ -330,3 +330,23 @@ def consolidation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_people_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_document(record_consolidation(spark, data_dir))
+
+
+def attribute_profile(fragments: DataFrame, k: int = 10) -> DataFrame:
+    """Per attribute path of the well-formed fragments, the ``k`` most frequent values
+    (ties by value, binary order).
+
+    Values are counted with a partial aggregation; the per-path top-k filter on
+    ``row_number`` lets Spark cut each path to ``k`` rows before the final
+    shuffle, so a path with millions of distinct values (ids) stays cheap.
+    """
+    from pyspark.sql import Window
+    from skyloom.sources.fragments import fragment_attributes
+    counts = fragment_attributes(fragments).groupBy("path", "value").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("path").orderBy(F.col("n").desc(), F.col("value").cast("binary"))
+    return (counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+                  .select("path", "value", F.col("n").cast(LongType())))
+
+
+def profile_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return attribute_profile(Tables(spark, data_dir).person_fragments, k)
