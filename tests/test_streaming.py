@@ -60,3 +60,45 @@ def test_chunk_stream_equals_batch_across_restart(spark, sf01, scratch):
     got = [tuple(r) for r in chunks.snapshot(spark, f"{scratch}/pieces").orderBy("rank").collect()]
     want = [tuple(r) for r in text.sorted_chunks(spark, sf01).orderBy("rank").collect()]
     assert got == want
+
+
+def _split_requests(spark, sf_dir, folder, parts=4):
+    req = spark.read.parquet(f"{sf_dir}/service_requests.parquet")
+    ids = sorted(r.request_id for r in req.select("request_id").collect())
+    cuts = [ids[len(ids) * i // parts] for i in range(parts)] + [ids[-1] + 1]
+    for i in range(parts):
+        req.where((F.col("request_id") >= cuts[i]) & (F.col("request_id") < cuts[i + 1])) \
+           .write.mode("overwrite").parquet(f"{folder}/part{i}")
+
+
+def _stream_twice(spark, start, sf01, scratch):
+    import shutil
+    _split_requests(spark, sf01, f"{scratch}/staged")
+    for i in range(2):
+        shutil.copytree(f"{scratch}/staged/part{i}", f"{scratch}/src/part{i}")
+    start(spark, f"{scratch}/src/*", sf01, f"{scratch}/out", f"{scratch}/ckpt", max_files=1).awaitTermination()
+    for i in range(2, 4):
+        shutil.copytree(f"{scratch}/staged/part{i}", f"{scratch}/src/part{i}")
+    start(spark, f"{scratch}/src/*", sf01, f"{scratch}/out", f"{scratch}/ckpt", max_files=1).awaitTermination()
+    return spark.read.parquet(f"{scratch}/out/results").drop("epoch")
+
+
+def test_check_in_stream_equals_batch(spark, sf01, scratch):
+    from skyloom.plans import checkin
+    from skyloom.streaming import service
+    got = sorted(tuple(r) for r in _stream_twice(spark, service.start_check_in, sf01, scratch).collect())
+    want = sorted(tuple(r) for r in checkin.check_in_batch(spark, sf01).collect())
+    assert got == want
+
+
+def test_booking_stream_equals_batch(spark, sf01, scratch):
+    from skyloom.plans import booking
+    from skyloom.streaming import service
+    got = {r.request_id: r for r in _stream_twice(spark, service.start_booking, sf01, scratch).collect()}
+    want = {r.request_id: r for r in booking.booking_batch(spark, sf01).collect()}
+    assert sorted(got) == sorted(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.status, g.reason, g.ticket_no, g.total_amount) == (w.status, w.reason, w.ticket_no, w.total_amount)
+    refs = [g.book_ref for g in got.values() if g.status == "accepted"]
+    assert len(set(refs)) == len(refs)
