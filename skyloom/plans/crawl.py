@@ -93,3 +93,7 @@ def reachable_pages(spark: SparkSession, data_dir: str, roots: Sequence[str] = (
 
 def crawl_reachability(spark: SparkSession, data_dir: str, roots: Sequence[str] = ("/",)) -> DataFrame:
     return reachable_messages(Tables(spark, data_dir).crawl_responses, roots)
+
+
+def crawl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantined(Tables(spark, data_dir).crawl_responses)

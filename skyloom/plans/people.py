@@ -350,3 +350,9 @@ def attribute_profile(fragments: DataFrame, k: int = 10) -> DataFrame:
 
 def profile_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return attribute_profile(Tables(spark, data_dir).person_fragments, k)
+
+
+def fragment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fragments that are not well-formed XML: frag_id, source_file, reason."""
+    from skyloom.sources.fragments import malformed
+    return malformed(parse_fragments(Tables(spark, data_dir).person_fragments))

@@ -1,10 +1,13 @@
 """Fare pricing: sales history -> three tiers of median-price rules -> a price
 for every class of every future flight.
 
-The whole job is one lazy plan.  Shuffles happen at the segment de-duplication,
-the per-flight value counts, the per-group median windows, and the joins of
-future flights to the rule tiers.  Every aggregation is partial (map-side
-combined) before its shuffle, and no step keeps a whole group in memory: the
+The whole job is one lazy plan.  Segments are shuffled once, by (flight,
+class, price): that one partitioning serves both the de-duplication of exact
+repeats and the per-value counts, and spreads a hot flight over its distinct
+prices.  Further shuffles are the per-group median windows (over distinct
+values only) and the joins of future flights to the rule tiers.  Every
+aggregation is partial (map-side combined) before its shuffle, and no step
+keeps a whole group in memory: the
 medians are computed from (group, value) counts with a spilling window sort
 (``operators.median``), so a charter flight holding a large share of all sales
 costs one sorted run of its distinct prices, not one in-memory map of all rows.
@@ -28,6 +31,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
 from skyloom.functions import instant_lit, money, percent
 from skyloom.operators.broadcast import broadcast_if_small
+from skyloom.operators.frontier import cut
 from skyloom.operators.median import approx_median_by, median_by
 from skyloom.operators.validity import join_valid_version
 from skyloom.sources.tables import Tables
@@ -283,14 +287,16 @@ def class_price_stats(prices: DataFrame) -> DataFrame:
 class PricingRun:
     """The pricing plan over one data folder, with its intermediate DataFrames.
 
-    History feeds all three tiers and the audit; pass ``persist=True`` to keep
-    it cached when several outputs are materialised from one run.
+    History feeds all three tiers; it is materialised once as a reliable
+    checkpoint (one row per past flight and class, far smaller than the
+    segments it summarises), so the tiers do not each re-aggregate the
+    segments.  ``persist=True`` also caches it for repeated use in one session.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, persist: bool = False):
         t = Tables(spark, data_dir)
         self.as_of = as_of
-        self.history_full = _history(t.segments, t.flights, t.routes, as_of)
+        self.history_full = cut(_history(t.segments, t.flights, t.routes, as_of))
         if persist:
             self.history_full = self.history_full.persist()
         self.history = self.history_full.drop("median_exact")
