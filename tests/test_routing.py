@@ -75,3 +75,64 @@ def test_random_networks_with_ties(spark):
         edges = [(rng.choice(nodes), rng.choice(nodes), rng.choice([50, 100]), rng.randrange(3)) for _ in range(20)]
         edges = [e for e in edges if e[0] != e[1]]
         assert _got(spark, edges) == serial_best(edges)
+
+
+def serial_serve(edges, requests):
+    """Requests served one at a time: a fresh search over edges with tickets left, then tickets taken."""
+    price, left = {}, {}
+    for s, d, p, t in edges:
+        price[(s, d)] = min(p, price.get((s, d), p))
+        left[(s, d)] = left.get((s, d), 0) + t
+    out = {}
+    for seq, customer, s, d in sorted(requests):
+        if s == d:
+            out[seq] = (customer, "booked", 0, [])
+            continue
+        open_now = [(a, b, price[(a, b)], 1) for (a, b), t in left.items() if t > 0]
+        found = serial_best(open_now + [(s, s, 1, 0), (d, d, 1, 0)]).get((s, d))
+        if found[0] != "ok":
+            out[seq] = (customer, "rejected", None, None)
+            continue
+        for a, b in zip(found[2], found[2][1:]):
+            left[(a, b)] -= 1
+        out[seq] = (customer, "booked", found[1], found[2])
+    return out
+
+
+def _served(spark, edges, requests):
+    df = routing.serve_route_requests(spark.createDataFrame(edges, SCHEMA),
+                                      spark.createDataFrame(requests, "seq long, customer long, src string, dst string"))
+    assert df.columns == ["seq", "customer", "status", "price", "path"]
+    return {r.seq: (r.customer, r.status, r.price, r.path) for r in df.collect()}
+
+
+def test_path_booking_hand_network(spark):
+    requests = [(10, 1, "City1", "City3"), (11, 1, "City1", "City3"), (12, 2, "City3", "City3"),
+                (13, 2, "Nowhere", "City1"), (14, 3, "City1", "Nowhere"), (15, 3, "City1", "City3"),
+                (16, 4, "City1", "City3"), (17, 4, "City1", "City3"), (18, 5, "Capital", "City1")]
+    requests += [(100 + i, 6, "City1", "City2") for i in range(12)]
+    got = _served(spark, _hand_edges(), requests)
+    assert got[10] == (1, "booked", 250, ["City1", "Town1_X", "TownX_2", "City2", "Town2_3", "City3"])
+    assert got[12] == (2, "booked", 0, []) and got[13][1] == "rejected" and got[14][1] == "rejected"
+    assert got == serial_serve(_hand_edges(), requests)
+
+
+def test_path_booking_random_networks(spark):
+    rng = random.Random(11)
+    for _ in range(3):
+        nodes = [f"n{i}" for i in range(6)]
+        edges = {}
+        for _ in range(16):
+            a, b = rng.sample(nodes, 2)
+            edges[(a, b)] = (a, b, rng.choice([50, 100, 150]), rng.randrange(4))
+        requests = [(rng.randrange(10**6), rng.randrange(5), rng.choice(nodes), rng.choice(nodes)) for _ in range(120)]
+        requests = list({r[0]: r for r in requests}.values())
+        assert _served(spark, list(edges.values()), requests) == serial_serve(list(edges.values()), requests)
+
+
+def test_booked_per_customer(spark):
+    served = spark.createDataFrame([(1, 7, "booked", 100, ["a", "b"]), (2, 7, "rejected", None, None),
+                                    (3, 8, "booked", 0, []), (4, 9, "rejected", None, None)],
+                                   "seq long, customer long, status string, price long, path array<string>")
+    got = {tuple(r) for r in routing.booked_per_customer(served).collect()}
+    assert got == {(7, 1, 1, 100), (8, 1, 0, 0), (9, 0, 1, 0)}
