@@ -30,3 +30,18 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def stream_parquet(reader, path: str):
+    """A streaming Parquet source over ``path``, which may be a folder or a single file.
+
+    File stream sources watch folders; a single file is read as its folder
+    restricted to that file name with ``pathGlobFilter``.
+    """
+    spark = SparkSession.getActiveSession()
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    return reader.parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyloom.plans import booking, checkin, pricing
-from skyloom.sources.tables import Tables
+from skyloom.sources.tables import Tables, stream_parquet
 
 REQUEST_SCHEMA = ("request_id long, kind string, submitted_at timestamp, from_point string, to_point string, "
                   "departure_date date, booking_class string, max_connections int, result_limit int, "
@@ -44,7 +44,7 @@ def _requests(spark: SparkSession, source: str, max_files: int | None) -> DataFr
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return stream_parquet(reader, source)
 
 
 def start_check_in(spark: SparkSession, source: str, data_dir: str, out: str, checkpoint: str, seed: int = 0,

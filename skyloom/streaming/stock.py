@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skyloom._shipping import ship_by_value
 from skyloom.plans.inventory import DEFAULT_STEP, MOVE_COLUMNS
+from skyloom.sources.tables import stream_parquet
 
 ship_by_value(__name__)
 
@@ -76,7 +77,7 @@ def start_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str,
     reader = spark.readStream.schema(MOVE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    alerts = alert_stream(reader.parquet(source), steps)
+    alerts = alert_stream(stream_parquet(reader, source), steps)
     writer = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(sink)
