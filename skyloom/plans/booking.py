@@ -148,10 +148,10 @@ def book(requests: DataFrame, prices: DataFrame, segments: DataFrame, tickets: D
                           .groupBy("request_id").agg(F.min(F.struct("pos", leg_reason.alias("r"))).alias("_f"))
                           .select("request_id", F.col("_f.r").alias("_reason")))
     totals = legs.groupBy("request_id").agg(F.sum("recommended_price").cast(DecimalType(18, 2)).alias("_total"))
-    last_ticket = tickets.agg(F.coalesce(F.max(F.col("ticket_no").cast(LongType())), F.lit(0)).alias("_last"))
+    last_ticket = tickets.agg(F.coalesce(F.max(F.col("ticket_no").cast(LongType())), F.lit(0))).first()[0]
     numbered = positions_by_number(accepted, ["request_id"], "_pos")
-    numbered = (numbered.crossJoin(F.broadcast(last_ticket))
-                        .select("request_id", F.format_string("%013d", F.col("_last") + F.col("_pos")).alias("ticket_no")))
+    numbered = numbered.select("request_id", F.format_string("%013d", F.lit(last_ticket).cast(LongType()) + F.col("_pos"))
+                               .alias("ticket_no"))
     refs = _book_refs(accepted, bookings)
     out = (req.select("request_id").join(checks, "request_id", "left")
               .join(acc, "request_id", "left").join(first_fail, "request_id", "left")

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
 from skyloom.functions import instant_lit, money, percent
-from skyloom.operators.broadcast import broadcast_if_small
 from skyloom.operators.frontier import cut
 from skyloom.operators.median import approx_median_by, median_by
 from skyloom.operators.validity import join_valid_version
@@ -193,19 +192,27 @@ def _rule_struct(rules: DataFrame, priority: int, keys: list[str], name: str) ->
                      F.col("rule_type"), F.col("sample_flights")).alias(name)))
 
 
+def _class_list(seats: DataFrame) -> F.Column:
+    """Every seat class as an array literal; the class list is a small dimension, checked against MAX_CLASSES."""
+    rows = seats.select("fare_conditions").distinct().orderBy("fare_conditions").limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} seat classes")
+    return F.array(*[F.lit(r.fare_conditions) for r in rows]).cast("array<string>")
+
+
 def upcoming_fares(flights: DataFrame, routes: DataFrame, seats: DataFrame, rules: DataFrame,
                    as_of=AS_OF) -> DataFrame:
     """Every future flight x every class, with capacity and the most specific rule's price.
 
-    The class list is a fixed-size dimension and is broadcast after a size
-    check; capacity is a small (airplane, class) table.  The three rule tiers
+    The class list is a fixed-size dimension: it is read once, checked
+    against ``MAX_CLASSES`` and exploded into each flight row, so the grid
+    needs no join; capacity is a small (airplane, class) table.  The three rule tiers
     are plain left equi-joins (no lateral top-1), so each tier joins on its own
     key and the planner may broadcast or shuffle each independently.
     """
     future = flights_with_route(future_flights(flights, as_of).select(
         "flight_id", "route_no", "status", "scheduled_departure"), routes)
-    classes = broadcast_if_small(seats.select("fare_conditions").distinct(), MAX_CLASSES)
-    grid = future.crossJoin(classes)
+    grid = future.withColumn("fare_conditions", F.explode(_class_list(seats)))
     capacity = class_capacity(seats).withColumnRenamed("capacity", "class_capacity")
     grid = grid.join(capacity, ["airplane_code", "fare_conditions"], "left")
     grid = (grid.join(_rule_struct(rules, 1, ["route_no", "airplane_code", "fare_conditions"], "_r1"),
