@@ -10,7 +10,7 @@ with the data size; each round's labels are a reliable checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyloom.operators.frontier import RoundLimitExceeded, cut
@@ -29,10 +29,12 @@ def components_by_shared_keys(items: DataFrame, links: DataFrame, item: str = "i
         per_key = links.join(labels, item).groupBy(key).agg(F.min(out).alias("_k"))
         per_item = links.join(per_key, key).groupBy(item).agg(F.min("_k").alias("_i"))
         new = (labels.join(per_item, item, "left")
-                     .select(item, F.least(F.col(out), F.coalesce(F.col("_i"), F.col(out))).alias(out)))
-        new = cut(new)
-        changed = new.alias("n").join(labels.alias("o"), item).where(F.col(f"n.{out}") != F.col(f"o.{out}"))
-        if changed.isEmpty():
-            return new
+                     .select(item, F.least(F.col(out), F.coalesce(F.col("_i"), F.col(out))).alias(out),
+                             (F.col("_i") < F.col(out)).alias("_moved")))
+        seen = Observation()
+        new = cut(new.observe(seen, F.count(F.when(F.col("_moved"), 1)).alias("moved")))
+        if int(seen.get["moved"]) == 0:
+            return new.drop("_moved")
+        new = new.drop("_moved")
         labels = new
     raise RoundLimitExceeded(f"components still merging after {max_rounds} rounds")

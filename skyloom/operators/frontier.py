@@ -9,7 +9,7 @@ recomputes one round, not the whole loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,6 +36,17 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut(df)`` and its row count, observed while the checkpoint is written (no second job).
+
+    A retried task can only add to the count, never turn a non-empty result
+    into zero, so the count is safe for loop exit tests.
+    """
+    seen = Observation()
+    out = cut(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return out, int(seen.get["rows"])
+
+
 def bfs_levels(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str = "dst",
                node: str = "node", depth: str = "depth", max_rounds: int = 10_000,
                consolidate_every: int = 16) -> DataFrame:
@@ -51,11 +62,11 @@ def bfs_levels(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str =
     frontier = cut(roots.select(F.col(node)).distinct().withColumn(depth, F.lit(0)))
     visited = frontier
     for level in range(1, max_rounds + 1):
-        step = cut(frontier.join(e, frontier[node] == e["_s"])
-                           .select(F.col("_d").alias(node)).distinct()
-                           .join(visited.select(node), node, "left_anti")
-                           .withColumn(depth, F.lit(level)))
-        if step.isEmpty():
+        step, found = cut_counted(frontier.join(e, frontier[node] == e["_s"])
+                                          .select(F.col("_d").alias(node)).distinct()
+                                          .join(visited.select(node), node, "left_anti")
+                                          .withColumn(depth, F.lit(level)))
+        if found == 0:
             return visited
         visited = visited.unionByName(step)
         if level % consolidate_every == 0:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType
 
-from skyloom.operators.frontier import RoundLimitExceeded, cut
+from skyloom.operators.frontier import RoundLimitExceeded, cut, cut_counted
 from skyloom.operators.scan import positions_by_number
 from skyloom.plans import pricing
 from skyloom.plans.travel import sold_counts
@@ -86,8 +86,8 @@ def _decide(legs: DataFrame, max_rounds: int) -> DataFrame:
             F.bool_or(F.col("_existing") + F.col("_acc_before") >= F.col("class_capacity")).alias("_doomed"))
         decided = per_req.where(F.col("_fits") | F.col("_doomed")).select(
             "request_id", F.when(F.col("_fits"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("_new"))
-        decided = cut(decided)
-        if decided.isEmpty():
+        decided, n_decided = cut_counted(decided)
+        if n_decided == 0:
             if state.where(F.col("_state") == "pending").isEmpty():
                 return state.where(F.col("_state") == "accepted").select("request_id")
             raise RoundLimitExceeded("pending requests could not be decided")

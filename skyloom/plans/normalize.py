@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from skyloom.operators.frontier import RoundLimitExceeded, cut, ensure_checkpoint_dir
+from skyloom.operators.frontier import RoundLimitExceeded, cut, cut_counted, ensure_checkpoint_dir
 from skyloom.plans.people import ID_PATTERN, Consolidation
 from skyloom.sources.people_xml import read_people_records, staging_tables, write_people
 from skyloom.sources.tables import Tables
@@ -76,8 +76,8 @@ def unique_pairs(pairs: DataFrame, left: str = "person1_id", right: str = "perso
         accept = (pending.join(first_right, left).where(F.col(right) == F.col("_r"))
                          .join(first_left, right).where(F.col(left) == F.col("_l"))
                          .select(left, right))
-        accept = cut(accept)
-        if accept.isEmpty():
+        accept, n_accept = cut_counted(accept)
+        if n_accept == 0:
             return kept if kept is not None else pending.limit(0)
         kept = accept if kept is None else cut(kept.unionByName(accept))
         pending = cut(pending.join(accept.select(left), left, "left_anti")

@@ -35,7 +35,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
 from skyloom._shipping import ship_by_value
 from skyloom.functions import name_key
 from skyloom.operators.components import components_by_shared_keys
-from skyloom.operators.frontier import RoundLimitExceeded, cut
+from skyloom.operators.frontier import RoundLimitExceeded, cut, cut_counted
 from skyloom.sources.fragments import REF_KINDS, parse_fragments, well_formed
 from skyloom.sources.tables import Tables
 
@@ -167,8 +167,8 @@ def _fold(frags: DataFrame, max_rounds: int = 50) -> DataFrame:
         clash = (indexed.join(lookups, "name_key")
                         .where(F.col("component") != F.col("_other"))
                         .select(F.col("component").alias("item"), F.concat(F.lit("n:"), "name_key").alias("key")))
-        clash = cut(clash.distinct())
-        if clash.isEmpty():
+        clash, n_clash = cut_counted(clash.distinct())
+        if n_clash == 0:
             return folded
         extra = clash if extra is None else cut(extra.unionByName(clash).distinct())
     raise RoundLimitExceeded("name keys still shared across components")

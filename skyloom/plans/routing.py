@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from skyloom._shipping import ship_by_value
 from skyloom.operators.broadcast import broadcast_if_small
-from skyloom.operators.frontier import RoundLimitExceeded, cut
+from skyloom.operators.frontier import RoundLimitExceeded, cut, cut_counted
 
 ship_by_value(__name__)
 
@@ -52,11 +52,11 @@ def best_routes(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
                                          F.concat(F.col("b.path"), F.array(F.col("dst"))).alias("path")).alias("b")))
         merged = (best.unionByName(cand).groupBy("src", "node").agg(F.min("b").alias("b")))
         merged = cut(merged)
-        frontier = cut(merged.join(best.withColumnRenamed("b", "_old"), ["src", "node"], "left")
-                             .where(F.col("_old").isNull() | (F.col("b") != F.col("_old")))
-                             .select("src", "node", "b"))
+        frontier, improved = cut_counted(merged.join(best.withColumnRenamed("b", "_old"), ["src", "node"], "left")
+                                               .where(F.col("_old").isNull() | (F.col("b") != F.col("_old")))
+                                               .select("src", "node", "b"))
         best = merged
-        if frontier.isEmpty():
+        if improved == 0:
             return best.select("src", F.col("node").alias("dst"), "b.price", "b.hops", "b.path")
     raise RoundLimitExceeded(f"paths still improving after {max_rounds} rounds")
 

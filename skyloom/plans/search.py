@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from skyloom.operators.frontier import cut
+from skyloom.operators.frontier import cut, cut_counted
 from skyloom.plans import pricing, travel
 from skyloom.sources.tables import Tables
 
@@ -74,8 +74,8 @@ def _distances(req: DataFrame, dest: DataFrame, legs: DataFrame, max_hops: int)
                         .join(graph, (F.col("_to") == F.col("airport")) & (F.col("_gcls") == F.col("booking_class")))
                         .select("request_id", F.col("_from").alias("airport")).distinct()
                         .join(dist.select("request_id", "airport"), ["request_id", "airport"], "left_anti"))
-        step = cut(step.withColumn("hops", F.lit(h)))
-        if step.isEmpty():
+        step, found = cut_counted(step.withColumn("hops", F.lit(h)))
+        if found == 0:
             break
         dist = cut(dist.unionByName(step))
         frontier = step
@@ -141,8 +141,8 @@ def itineraries(requests: DataFrame, offers: DataFrame, flights: DataFrame, airp
         left = F.col("max_conn") - F.col("connections")
         nxt = (nxt.join(dist.withColumnRenamed("airport", "at"), ["request_id", "at"])
                   .where(F.col("hops") <= left).drop("hops"))
-        frontier = cut(nxt)
-        if frontier.isEmpty():
+        frontier, open_paths = cut_counted(nxt)
+        if open_paths == 0:
             break
     w = Window.partitionBy("request_id").orderBy("connections", "total_price", "flight_ids")
     return (results.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.col("lim"))
