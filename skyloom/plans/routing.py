@@ -95,6 +95,8 @@ def all_pairs(edges: DataFrame) -> DataFrame:
 MAX_NETWORK_EDGES = 200_000
 # Candidate requests routed by one task in each epoch.
 CANDIDATES_PER_TASK = 200_000
+# Largest number of served candidates shipped to every task that labels the requests.
+MAX_DECIDED_BROADCAST = 2_000_000
 
 SERVED_SCHEMA = "seq long, customer long, status string, price long, path array<string>"
 _ROUTED_SCHEMA = "seq long, epoch int, price long, path array<string>"
@@ -232,15 +234,15 @@ def serve_route_requests(edges: DataFrame, requests: DataFrame,
         budget = F.broadcast(spark.createDataFrame(budget_rows, "src string, budget long"))
         top = max(t for _, t in budget_rows)
         rank = F.row_number().over(Window.partitionBy("src", "dst").orderBy("seq"))
-        candidates = cut(reqs.where(F.col("src") != F.col("dst"))
-                             .withColumn("_rank", rank).where(F.col("_rank") <= top)
-                             .join(budget, "src").where(F.col("_rank") <= F.col("budget"))
-                             .select("seq", "src", "dst"))
-        parts = max(1, -(-candidates.count() // CANDIDATES_PER_TASK))
+        candidates, n_candidates = cut_counted(reqs.where(F.col("src") != F.col("dst"))
+                                               .withColumn("_rank", rank).where(F.col("_rank") <= top)
+                                               .join(budget, "src").where(F.col("_rank") <= F.col("budget"))
+                                               .select("seq", "src", "dst"))
+        parts = max(1, -(-n_candidates // CANDIDATES_PER_TASK))
         if parts != candidates.rdd.getNumPartitions():
             candidates = cut(candidates.repartition(parts))
     else:
-        candidates = spark.createDataFrame([], "seq long, src string, dst string")
+        candidates, n_candidates = spark.createDataFrame([], "seq long, src string, dst string"), 0
 
     # Epoch loop: the driver keeps the ticket counts and the seq where each epoch ends.
     tickets = {e: t for e, (_, t) in network.items()}
@@ -276,6 +278,9 @@ def serve_route_requests(edges: DataFrame, requests: DataFrame,
     decided = (_route(staged, final)
                .select("seq", F.when(F.col("price").isNull(), "rejected").otherwise("booked").alias("status"),
                        "price", "path"))
+    # decided rows number at most the candidates, which the network's tickets bound
+    if n_candidates <= MAX_DECIDED_BROADCAST:
+        decided = F.broadcast(decided)
     served = (reqs.join(decided, "seq", "left")
                   .select("seq", "customer",
                           F.when(F.col("src") == F.col("dst"), "booked")
