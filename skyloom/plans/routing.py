@@ -191,7 +191,10 @@ def _first_uses(rows: DataFrame, network: dict, cap: int) -> list:
                         heapq.heapreplace(heap, -seq)
         out = [(a, b, -q) for (a, b), heap in firsts.items() for q in heap]
         yield pd.DataFrame(out, columns=["a", "b", "seq"])
-    return rows.select("seq", F.col("epoch").cast("int"), "src", "dst").mapInPandas(run, "a string, b string, seq long").collect()
+    found = (rows.select("seq", F.col("epoch").cast("int"), "src", "dst")
+                 .mapInPandas(run, "a string, b string, seq long").collect())
+    shipped.unpersist()
+    return found
 
 
 def _open_network(edges: DataFrame, max_edges: int) -> dict:
