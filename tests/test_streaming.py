@@ -42,7 +42,7 @@ def test_stock_alert_stream_equals_batch_across_restart(spark, sf01, scratch):
 
 
 def test_chunk_stream_equals_batch_across_restart(spark, sf01, scratch):
-    from tests._checks_free_lines import write_lines_for_test
+    from tests.text_lines import write_lines_for_test
     write_lines_for_test(spark, sf01, f"{scratch}/all")
     import glob
     import os
