@@ -134,7 +134,9 @@ class Encoder:
         if len(self.held) > 10 * CACHED_SEGMENTS:
             self.held.clear()
         waiting, size = [], 0
-        for segment in set(chain.from_iterable(split)) - self.known.keys():
+        for segment in set(chain.from_iterable(split)):
+            if segment in self.known:
+                continue
             waiting.append(segment)
             size += len(segment) + 1
             if size >= INDEX_CHARS:
