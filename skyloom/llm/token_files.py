@@ -40,18 +40,22 @@ ship_by_value(__name__)
 
 END_ID = 0
 DOC_IDS_MAGIC, SEEK_TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-CACHED_WORDS = 500_000
-UNEVEN_SPACE = re.compile(r"^ | \s|\s | $")
+CACHED_WORDS = 1_000_000
+# White space other than the space and the line end, and punctuation before a comma or full stop.
+OTHER_SPACE = re.compile("[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+PUNCTUATION_RUN = re.compile(r"[,.](?<=[\W_][,.])")
 DOCS_PER_FILE = 20_000
 
 
 def encoder(tokenizer_json: str, known: dict[str, bytes]) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their packed ids, equal to the tokenizer's own encoding of the whole texts.
 
-    Byte-level BPE vocabularies start a new word at every single space between
-    two other characters, so texts are cut there and each distinct word is
-    encoded once; ``known`` keeps them.  Texts with other white space next to a
-    space, and all texts of other kinds of vocabularies, are encoded whole.
+    Byte-level BPE vocabularies start a new word at every single space or line
+    end between other characters, and at a comma or full stop after a letter or
+    digit.  Texts are cut there and each distinct word is encoded once;
+    ``known`` keeps the first ones seen, which are the frequent ones.  Texts
+    with other white space or punctuation in a row, and all texts of other kinds
+    of vocabularies, are encoded whole.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
@@ -67,15 +71,19 @@ def encoder(tokenizer_json: str, known: dict[str, bytes]) -> Callable[[list[str]
     def encode(texts: list[str]) -> list[bytes]:
         out, split = [b""] * len(texts), {}
         for i, text in enumerate(texts):
-            if by_words and not UNEVEN_SPACE.search(text):
-                split[i] = text.split(" ")
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        firsts = whole([words[0] for words in split.values()])
-        new = [w for w in set(chain.from_iterable(words[1:] for words in split.values())) if w not in known]
-        known.update(zip(new, whole([" " + word for word in new])))
-        for (i, words), first in zip(split.items(), firsts):
-            out[i] = first + b"".join([known[word] for word in words[1:]])
+            if by_words and _even(text):
+                split[i] = (text.replace(" ", "\0 ").replace("\n", "\0\n").replace(",", "\0,").replace(".", "\0.")
+                                .split("\0"))
+        seen = set(chain.from_iterable(split.values()))
+        new = [word for word in seen if word not in known]
+        found = dict(zip(new, whole(new)))
+        if len(known) < CACHED_WORDS:
+            known.update(found)
+            found = known
+        else:
+            found |= {word: known[word] for word in seen if word in known}
+        for i, words in split.items():
+            out[i] = b"".join([found[word] for word in words])
         others = [i for i in range(len(texts)) if i not in split]
         for i, packed in zip(others, whole([texts[i] for i in others])):
             out[i] = packed
@@ -84,6 +92,12 @@ def encoder(tokenizer_json: str, known: dict[str, bytes]) -> Callable[[list[str]
     return encode
 
 
+def _even(text: str) -> bool:
+    """Whether single spaces, line ends, commas and full stops alone decide where words start."""
+    return not (text[:1].isspace() or text[-1:].isspace() or any(x in text for x in ("  ", " \n", "\n ", "\n\n"))
+                or OTHER_SPACE.search(text) or PUNCTUATION_RUN.search(text))
+
+
 def write_file(filesystem: pyarrow.fs.FileSystem, path: str, docs: Iterable[tuple[int, bytes]]) -> tuple[int, int]:
     """Write (doc_id, packed ids) pairs as one token file; returns its numbers of documents and ids."""
     compressor = zstandard.ZstdCompressor(level=3, write_checksum=True)
