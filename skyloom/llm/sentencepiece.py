@@ -21,9 +21,8 @@ from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from skyloom._shipping import ship_by_value
 from skyloom.sources.tables import read_table
@@ -31,9 +30,14 @@ from skyloom.sources.tables import read_table
 ship_by_value(__name__)
 
 SPACE = "▁"
-SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_SEGMENTS = 500_000
-INDEX_CHARS = 1_000_000
+WORDS = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+LETTERS, OTHERS = r"[^\W\d_²³¹]", r"[\W\d_²³¹]"
+# Letters apart from all else, for vocabularies whose pieces never mix the two.
+LETTER_RUNS = rf"{SPACE}*{LETTERS}+|{SPACE}*(?:(?!{SPACE}){OTHERS})+|{SPACE}+"
+CACHED_SEGMENTS = 600_000
+CACHED_PAIRS = 600_000
+INDEX_CHARS = 250_000
+BATCH_TEXTS = 500
 UNSET, START, OUTSIDE = -3, -2, -1
 
 
@@ -45,6 +49,7 @@ class Vocabulary:
     scores: dict[str, float]
     byte_ids: list[int]
     spelled: list[bytes]
+    segment: str = WORDS
     edges: dict[str, tuple] = field(default_factory=dict)
 
     def build(self) -> Vocabulary:
@@ -99,7 +104,9 @@ def read_vocabulary(model_file: str) -> Vocabulary:
         spelled[i] = piece.replace(SPACE, " ").encode()
     for b, i in enumerate(byte_ids):
         spelled[i] = bytes([b])
-    return Vocabulary(pieces, {p: model.get_score(i) for p, i in pieces.items()}, byte_ids, spelled).build()
+    mixed = re.compile(rf"{LETTERS}{OTHERS}|(?!{SPACE}){OTHERS}{LETTERS}")
+    segment = WORDS if any(mixed.search(p) for p in pieces) else LETTER_RUNS
+    return Vocabulary(pieces, {p: model.get_score(i) for p, i in pieces.items()}, byte_ids, spelled, segment).build()
 
 
 class Encoder:
@@ -120,6 +127,7 @@ class Encoder:
         self.low, self.high = (self._keys(fill) for fill in (0, 0xFFFF))
         self.lengths = np.array([len(p) for p in self.pieces])
         self.known, self.held = known, held
+        self.segments = re.compile(vocabulary.segment).findall
 
     def _keys(self, fill: int) -> list[np.ndarray]:
         table = np.full((len(self.pieces), self.depth * 4), fill, np.uint64)
@@ -128,26 +136,26 @@ class Encoder:
         return _packed(table)
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        split = [SEGMENT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > CACHED_SEGMENTS:
-            self.known.clear()
-        if len(self.held) > 10 * CACHED_SEGMENTS:
-            self.held.clear()
-        waiting, size = [], 0
+        split = [self.segments(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        waiting, size, new = [], 0, {}
         for segment in set(chain.from_iterable(split)):
             if segment in self.known:
                 continue
             waiting.append(segment)
             size += len(segment) + 1
             if size >= INDEX_CHARS:
-                self._learn(waiting)
+                new |= self._learn(waiting)
                 waiting, size = [], 0
         if waiting:
-            self._learn(waiting)
-        known = self.known
-        return [np.fromiter(chain.from_iterable([known[s] for s in segments]), np.int32) for segments in split]
-
-    def _learn(self, segments: list[str]) -> None:
+            new |= self._learn(waiting)
+        if len(self.known) < CACHED_SEGMENTS:  # the first words seen are the frequent ones
+            self.known.update(new)
+            new = self.known
+        else:
+            new = {s: self.known[s] for s in set(chain.from_iterable(split)) if s in self.known} | new
+        return [np.fromiter(chain.from_iterable([new[s] for s in segments]), np.int32) for segments in split]
+
+    def _learn(self, segments: list[str]) -> dict[str, tuple]:
         text = "\0".join(s.replace("\0", "\U0010FFFF") for s in segments) + "\0"
         chars = self.codes[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
         starts, piece = self._edges(chars)
@@ -157,6 +165,8 @@ class Encoder:
             last[at] = START
         came = [0] * (len(chars) + 1)
         pieces, held, outside = self.pieces, self.held, len(self.pieces)
+        if len(held) > CACHED_PAIRS:
+            held.clear()
         ends = starts + np.append(self.lengths, 1)[piece]
         for at, end, p in zip(starts.tolist(), ends.tolist(), piece.tolist()):
             before = last[at]
@@ -172,7 +182,7 @@ class Encoder:
                     continue
             last[end] = p
             came[end] = at
-        ids = [self.vocabulary.ids[p] for p in pieces]
+        ids, learnt = [self.vocabulary.ids[p] for p in pieces], {}
         for segment, begin in zip(segments, first):
             end, out = begin + len(segment), []
             while end > begin:
@@ -181,7 +191,8 @@ class Encoder:
                 else:
                     out.append(ids[last[end]])
                 end = came[end]
-            self.known[segment] = tuple(reversed(out))
+            learnt[segment] = tuple(reversed(out))
+        return learnt
 
     def _edges(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece number of every occurrence, by position; characters outside the vocabulary come last."""
@@ -218,32 +229,10 @@ def _place(words: list[np.ndarray], keys: list[np.ndarray], after: bool) -> np.n
     return low
 
 
-def encoded(vocabulary: Vocabulary, text: str | Column = "text") -> Column:
-    """Column with the piece ids of every whole text; null and empty texts give an empty list."""
-    # sent empty; a Python worker keeps its copy, so what one task has learnt serves the next
-    learnt = SparkSession.active().sparkContext.broadcast(({}, {}))
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary, *learnt.value)
-        for texts in batches:
-            parts = [encoder.encode(texts.iloc[i:i + 1000]) for i in range(0, len(texts), 1000)]
-            yield pd.Series(list(chain.from_iterable(parts)), dtype=object)
-
-    return encode(text)
-
-
-def decoded(vocabulary: Vocabulary, ids: str | Column = "ids") -> Column:
-    """Column with the text that a list of piece ids spells; null gives an empty text."""
+def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
+    """The text that a list of piece ids spells."""
     spelled = vocabulary.spelled
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lists in batches:
-            yield pd.Series([b"".join([spelled[i] for i in x.tolist()])[1:].decode(errors="replace")
-                             if x is not None else "" for x in lists], dtype=object)
-
-    return decode(ids)
+    return b"".join([spelled[i] for i in ids.tolist()])[1:].decode(errors="replace")
 
 
 def default_model() -> str:
@@ -251,11 +240,30 @@ def default_model() -> str:
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """(doc_id, ids, n_tokens, restored) per row; ``restored`` tells whether decoding gives the text back."""
+    """(doc_id, ids, n_tokens, restored) per row; ``restored`` tells whether decoding gives the text back.
+
+    Null and empty texts have no ids.
+    """
     vocabulary = read_vocabulary(model_file or default_model())
-    ids = docs.select("doc_id", "text", encoded(vocabulary, docs["text"]).alias("ids"))
-    return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
-                      (decoded(vocabulary, ids["ids"]) == F.coalesce("text", F.lit(""))).alias("restored"))
+    # sent empty; a Python worker keeps its copy, so what one task has learnt serves the next
+    learnt = docs.sparkSession.sparkContext.broadcast(({}, {}))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary, *learnt.value)
+        for batch in batches:
+            for at in range(0, len(batch), BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
+                texts = part["text"].to_pylist()
+                ids = encoder.encode(texts)
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                restored = [decode(vocabulary, x) == (text or "") for x, text in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(ids)), np.diff(ends), restored],
+                    ["doc_id", "ids", "n_tokens", "restored"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, ids array<int>, n_tokens int, restored boolean")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
