@@ -63,3 +63,13 @@ def as_instant(value) -> "datetime":
 def instant_lit(value) -> Column:
     """Timestamp literal for an instant; independent of the session and Python time zones."""
     return F.lit(as_instant(value))
+
+
+def day_in_zone(instant: Column, tz: str) -> Column:
+    """Calendar date of an instant in zone ``tz``, whatever the session's zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.from_utc_timestamp(instant, tz)) / 86400).cast("int"))
+
+
+def day_start(date: Column, tz: str) -> Column:
+    """The instant at which a calendar date begins in zone ``tz``, whatever the session's zone is."""
+    return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(date).cast("long") * 86400), tz)

@@ -1,9 +1,8 @@
 """Dirty person fragments: one partial ``<person>`` XML record per row.
 
-Parsing runs in Arrow-batched pandas UDFs, one small per-row helper each:
-Spark's ``xpath`` functions abort the whole task on a malformed record and
-cannot state "last attribute, else first leaf text", while a fragment has to
-be quarantined, not fail the job.  Everything after parsing is Spark.
+A small helper lists what a fragment states, one fact for each attribute and
+each leaf text, in document order; a malformed fragment gives its reason
+instead.  The fields are then Spark expressions over the list.
 
 Field rules (tags match by local name at any depth inside the person):
 
@@ -25,194 +24,106 @@ Values are stripped of U+0000..U+0020 at both ends; empty becomes null.
 
 from __future__ import annotations
 
-import re
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, StructType
 
 from skyloom._shipping import ship_by_value
+from skyloom.functions import canonical_gender, strip_to_null
 
 ship_by_value(__name__)
 
-# Characters stripped at both ends of every value (those Java's String.trim() removes).
-EDGE_CHARACTERS = "".join(chr(c) for c in range(0x21))
-# Java's \s class, used to split the siblings list.
-JAVA_SPACE = re.compile(r"[ \t\n\x0b\f\r]+")
-JAVA_INT = re.compile(r"[+-]?[0-9]+")
-
 REF_KINDS = ("spouse", "parent", "child", "sibling")
-
-PARSED_SCHEMA = StructType([
-    StructField("ok", BooleanType()),
-    StructField("error", StringType()),
-    StructField("id", StringType()),
-    StructField("full_name", StringType()),
-    StructField("firstname", StringType()),
-    StructField("surname", StringType()),
-    StructField("gender", StringType()),
-    StructField("children_number", IntegerType()),
-    StructField("siblings_number", IntegerType()),
-    *[StructField(f"{k}_refs", ArrayType(StringType())) for k in REF_KINDS],
-])
-
-ATTRIBUTES_SCHEMA = ArrayType(StructType([StructField("path", StringType()), StructField("value", StringType())]))
-
-
-def clean(value: str | None) -> str | None:
-    if value is None:
-        return None
-    t = value.strip(EDGE_CHARACTERS)
-    return t or None
-
-
-def canonical_gender(value: str | None) -> str | None:
-    g = clean(value)
-    if g is None:
-        return None
-    low = g.lower()
-    if low in ("m", "male"):
-        return "male"
-    if low in ("f", "female"):
-        return "female"
-    return g
-
-
-def _int_or_none(value: str) -> int | None:
-    if not JAVA_INT.fullmatch(value):
-        return None
-    n = int(value)
-    return n if -2**31 <= n < 2**31 else None
-
-
-def _local(tag) -> str:
-    return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else ""
-
-
-def _attr(el, name):
-    for k, v in el.attrib.items():
-        if _local(k) == name:
-            return v
-    return None
-
-
-def _person_element(root):
-    if _local(root.tag) == "person":
-        return root
-    for el in root.iter():
-        if _local(el.tag) == "person":
-            return el
-    return None
-
-
-def parse_fragment(xml: str) -> dict:
-    """Parse one fragment; raises ``ET.ParseError`` when it is not well-formed."""
-    root = ET.fromstring(xml)
-    rec = {"id": None, "full_name": None, "firstname": None, "surname": None, "gender": None,
-           "children_number": None, "siblings_number": None}
-    refs = {k: set() for k in REF_KINDS}
-    person = _person_element(root)
-    if person is None:
-        return {**rec, **{f"{k}_refs": [] for k in REF_KINDS}}
-    rec["id"] = clean(_attr(person, "id"))
-    rec["full_name"] = clean(_attr(person, "name"))
-
-    def start(el):
-        tag = _local(el.tag)
-        value, ident, val = clean(_attr(el, "value")), clean(_attr(el, "id")), clean(_attr(el, "val"))
-        if tag in ("firstname", "surname", "gender", "id") and value is not None:
-            rec[tag] = value
-        elif tag in ("husband", "wife", "spouce"):
-            if value is not None and value.upper() != "NONE":
-                refs["spouse"].add(value)
-        elif tag == "parent":
-            if value is not None and value.upper() != "UNKNOWN":
-                refs["parent"].add(value)
-        elif tag in ("son", "daughter"):
-            if ident is not None:
-                refs["child"].add(ident)
-        elif tag == "siblings":
-            if val is not None:
-                refs["sibling"].update(p for p in (clean(x) for x in JAVA_SPACE.split(val)) if p)
-        elif tag == "children-number" and value is not None:
-            rec["children_number"] = _int_or_none(value)
-        elif tag == "siblings-number" and value is not None:
-            rec["siblings_number"] = _int_or_none(value)
-
-    def end(el):
-        if len(el):
-            return
-        text = clean(el.text)
-        if text is None:
-            return
-        tag = _local(el.tag)
-        if tag in ("firstname", "first"):
-            rec["firstname"] = rec["firstname"] or text
-        elif tag in ("surname", "family-name", "family"):
-            rec["surname"] = rec["surname"] or text
-        elif tag == "gender":
-            rec["gender"] = rec["gender"] or text
-        elif tag in ("father", "mother"):
-            refs["parent"].add(text)
-        elif tag in ("husband", "wife", "spouce"):
-            refs["spouse"].add(text)
-        elif tag == "child":
-            refs["child"].add(text)
-        elif tag in ("brother", "sister"):
-            refs["sibling"].add(text)
-
-    def walk(el):
-        start(el)
-        for child in el:
-            walk(child)
-        end(el)
-
-    walk(person)
-    rec["gender"] = canonical_gender(rec["gender"])
-    return {**rec, **{f"{k}_refs": sorted(v) for k, v in refs.items()}}
-
-
-def attribute_paths(xml: str) -> list[dict]:
-    """Every attribute of a fragment as (element path '/@' name, value as written)."""
-    out = []
-
-    def walk(el, prefix):
-        path = f"{prefix}/{_local(el.tag)}" if prefix else _local(el.tag)
-        for k, v in el.attrib.items():
-            out.append({"path": f"{path}/@{_local(k)}", "value": v})
-        for child in el:
-            walk(child, path)
-
-    walk(ET.fromstring(xml), "")
-    return out
-
-
-_EMPTY_PARSE = {f.name: None for f in PARSED_SCHEMA.fields}
-
-
-@F.pandas_udf(PARSED_SCHEMA)
-def _parse_udf(xml: pd.Series) -> pd.DataFrame:
+FACT = StructType().add("path", "string").add("tag", "string").add("attribute", "string").add("value", "string").add(
+    "own", "boolean")
+FACTS = StructType().add("error", "string").add("facts", ArrayType(FACT))
+
+
+def facts(xml: str) -> list[tuple]:
+    """(path, tag, attribute, value, own) in document order; the attribute of a leaf text is null.
+
+    ``own`` marks what the first person element holds.  Open elements are kept
+    in a list, so nesting of any depth is fine.
+    """
+    def plain(name: str) -> str:
+        return name.rpartition("}")[2]
+
+    found, names, person, ended = [], [], 0, False
+    reader = ET.XMLPullParser(("start", "end"))
+    reader.feed(xml)
+    reader.close()
+    for event, element in reader.read_events():
+        if event == "start":
+            names.append(plain(element.tag))
+            if not person and not ended and names[-1] == "person":
+                person = len(names)
+            path = "/".join(names)
+            found += [(path, names[-1], plain(k), v, person > 0) for k, v in element.items()]
+        else:
+            if element.text and not len(element):
+                found.append(("/".join(names), names[-1], None, element.text, person > 0))
+            if len(names) == person:
+                person, ended = 0, True
+            names.pop()
+    return found
+
+
+@F.pandas_udf(FACTS)
+def _facts(xml: pd.Series) -> pd.DataFrame:
     rows = []
-    for x in xml:
+    for text in xml:
         try:
-            rows.append({"ok": True, "error": None, **parse_fragment(x)})
-        except (ET.ParseError, TypeError, ValueError) as exc:
-            rows.append({**_EMPTY_PARSE, "ok": False, "error": f"malformed: {exc}"})
-    return pd.DataFrame(rows, columns=[f.name for f in PARSED_SCHEMA.fields])
+            rows.append((None, facts(text)))
+        except (ET.ParseError, TypeError, ValueError) as problem:
+            rows.append((f"malformed: {problem}", []))
+    return pd.DataFrame(rows, columns=["error", "facts"])
 
 
-@F.pandas_udf(ATTRIBUTES_SCHEMA)
-def _attributes_udf(xml: pd.Series) -> pd.Series:
-    out = []
-    for x in xml:
-        try:
-            out.append(attribute_paths(x))
-        except (ET.ParseError, TypeError, ValueError):
-            out.append([])
-    return pd.Series(out)
+def _stated(tags: tuple[str, ...], attribute: str | None) -> Column:
+    """Cleaned, non-empty values that the person states by an attribute (null: by leaf text) of some tags."""
+    of = F.filter("facts", lambda f: f["own"] & f["tag"].isin(*tags) & f["attribute"].eqNullSafe(F.lit(attribute)))
+    return F.filter(F.transform(of, lambda f: strip_to_null(f["value"])), lambda v: v.isNotNull())
+
+
+def _last(values: Column) -> Column:
+    return F.try_element_at(values, F.lit(-1))
+
+
+def _field(tag: str, *text_tags: str) -> Column:
+    """The last value attribute of a tag, else the first text of the tag or its other spellings."""
+    return F.coalesce(_last(_stated((tag,), "value")), F.try_element_at(_stated((tag, *text_tags), None), F.lit(1)))
+
+
+def _count(tag: str) -> Column:
+    value = _last(_stated((tag,), "value"))
+    return F.when(value.rlike("^[+-]?[0-9]+$"), value.try_cast("int"))
+
+
+def _refs(*parts: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.concat(*parts)))
+
+
+def _fields() -> dict[str, Column]:
+    spouses = ("husband", "wife", "spouce")
+    return {
+        "id": F.coalesce(_last(_stated(("id",), "value")), F.try_element_at(_stated(("person",), "id"), F.lit(1))),
+        "full_name": F.try_element_at(_stated(("person",), "name"), F.lit(1)),
+        "firstname": _field("firstname", "first"),
+        "surname": _field("surname", "family-name", "family"),
+        "gender": canonical_gender(_field("gender")),
+        "children_number": _count("children-number"),
+        "siblings_number": _count("siblings-number"),
+        "spouse_refs": _refs(F.filter(_stated(spouses, "value"), lambda v: F.upper(v) != "NONE"),
+                             _stated(spouses, None)),
+        "parent_refs": _refs(F.filter(_stated(("parent",), "value"), lambda v: F.upper(v) != "UNKNOWN"),
+                             _stated(("father", "mother"), None)),
+        "child_refs": _refs(_stated(("son", "daughter"), "id"), _stated(("child",), None)),
+        "sibling_refs": _refs(F.filter(F.flatten(F.transform(_stated(("siblings",), "val"), lambda v: F.split(v, r"\s+"))),
+                                       lambda v: v != ""), _stated(("brother", "sister"), None)),
+    }
 
 
 FRAGMENT_COLUMNS = ["frag_id", "id", "full_name", "firstname", "surname", "gender", "children_number",
@@ -221,8 +132,10 @@ FRAGMENT_COLUMNS = ["frag_id", "id", "full_name", "firstname", "surname", "gende
 
 def parse_fragments(fragments: DataFrame) -> DataFrame:
     """All fragments with ``ok``/``error`` and the parsed fields (null when malformed)."""
-    p = fragments.select("frag_id", "source_file", _parse_udf(F.col("xml")).alias("p"))
-    return p.select("frag_id", "source_file", "p.*")
+    ok = F.col("error").isNull()
+    read = fragments.select("frag_id", "source_file", _facts("xml").alias("f")).select("frag_id", "source_file", "f.*")
+    return read.select("frag_id", "source_file", ok.alias("ok"), "error",
+                       *(F.when(ok, c).alias(name) for name, c in _fields().items()))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -237,5 +150,5 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 def fragment_attributes(fragments: DataFrame) -> DataFrame:
     """(frag_id, path, value) for every attribute of every well-formed fragment."""
-    return (fragments.select("frag_id", F.explode(_attributes_udf(F.col("xml"))).alias("a"))
-                     .select("frag_id", "a.path", "a.value"))
+    stated = fragments.select("frag_id", F.explode(_facts("xml")["facts"]).alias("a")).where("a.attribute is not null")
+    return stated.select("frag_id", F.concat("a.path", F.lit("/@"), "a.attribute").alias("path"), "a.value")

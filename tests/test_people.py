@@ -111,11 +111,13 @@ def test_document_rules(spark):
     assert [r.rule for r in people.validate_document(empty).collect()] == ["empty_document"]
 
 
-def test_parse_rules():
-    p = fr.parse_fragment('<person id=" P1 "><firstname>A</firstname><firstname value="B"/>'
+def test_parse_rules(spark):
+    deep = "<person>" + "<a>" * 50_000  # cut off
+    rows = _frames(spark, [('<person id=" P1 "><firstname>A</firstname><firstname value="B"/>'
                           '<x><first>C</first></x><gender>mAlE</gender><siblings val=" P2\tP3  "/>'
-                          '<children-number value=" 7 "/><siblings-number value="1.5"/></person>')
+                          '<children-number value=" 7 "/><siblings-number value="1.5"/></person>'),
+                           "<person><a></person>", deep])
+    p, *broken = fr.parse_fragments(rows).orderBy("frag_id").collect()
     assert p["id"] == "P1" and p["firstname"] == "B" and p["gender"] == "male"
     assert p["sibling_refs"] == ["P2", "P3"] and p["children_number"] == 7 and p["siblings_number"] is None
-    with pytest.raises(Exception):
-        fr.parse_fragment("<person><a></person>")
+    assert [r.ok for r in broken] == [False, False]
