@@ -22,7 +22,6 @@ from skyloom.sources.tables import Tables
 BODY_SCHEMA = StructType([
     StructField("message", StringType()),
     StructField("successors", ArrayType(StringType())),
-    StructField("_unparsed", StringType()),
 ])
 
 
@@ -35,10 +34,11 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def decode(latest: DataFrame) -> DataFrame:
     """Add ``parsed``, ``message`` and ``links`` ('/'-prefixed, null and empty entries removed)."""
-    j = F.from_json(F.col("body"), BODY_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed"})
+    j = F.from_json(F.col("body"), BODY_SCHEMA)
     out = latest.withColumn("_j", j)
-    parsed = F.col("body").isNotNull() & F.col("_j").isNotNull() & F.col("_j._unparsed").isNull()
+    # within brackets, a body is one element only if the whole text is valid
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    parsed = F.coalesce(whole == 1, F.lit(False))
     links = F.transform(F.filter(F.col("_j.successors"), lambda s: s.isNotNull() & (s != F.lit(""))),
                         lambda s: F.concat(F.lit("/"), s))
     return out.select("path", "fetch_id", "status", "body", parsed.alias("parsed"),

@@ -69,3 +69,12 @@ def test_hand_graph(spark):
     got = {r.path: (r.status, r.depth) for r in crawl.reachable(df).collect()}
     assert got == {"/": (200, 0), "/a": (200, 1), "/b": (404, 1)}
     assert [r.path for r in crawl.quarantined(df).collect()] == ["/d"]
+
+
+def test_whole_body_decides_validity(spark):
+    bodies = ['{"message":"x"} junk', "[1]", '"t"', '{"message":"a","successors":"b"}', '{"mess', "", None]
+    rows = spark.createDataFrame([(i, f"/{i}", 200, b) for i, b in enumerate(bodies)],
+                                 "fetch_id long, path string, status int, body string")
+    got = {r.path: (r.parsed, r.message, r.links) for r in crawl.link_pages(rows).collect()}
+    assert [got[f"/{i}"][0] for i in range(7)] == [False, True, True, True, False, False, False]
+    assert got["/3"] == (True, "a", [])
