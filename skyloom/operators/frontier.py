@@ -9,14 +9,12 @@ recomputes one round, not the whole loop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-class RoundLimitExceeded(RuntimeError):
-    """Raised instead of returning a partial answer when a loop does not converge."""
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder (``spark.checkpoint.dir``), registered with the context."""
     sc = spark.sparkContext
@@ -48,7 +46,7 @@ def cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def bfs_levels(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str = "dst",
-               node: str = "node", depth: str = "depth", max_rounds: int = 10_000,
+               node: str = "node", depth: str = "depth",
                consolidate_every: int = 16) -> DataFrame:
     """Every node reachable from ``roots`` with its fewest-hop depth (roots at 0).
 
@@ -61,7 +59,7 @@ def bfs_levels(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str =
     e = cut(edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct())
     frontier = cut(roots.select(F.col(node)).distinct().withColumn(depth, F.lit(0)))
     visited = frontier
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         step, found = cut_counted(frontier.join(e, frontier[node] == e["_s"])
                                           .select(F.col("_d").alias(node)).distinct()
                                           .join(visited.select(node), node, "left_anti")
@@ -72,4 +70,3 @@ def bfs_levels(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str =
         if level % consolidate_every == 0:
             visited = cut(visited)
         frontier = step
-    raise RoundLimitExceeded(f"frontier still growing after {max_rounds} rounds")

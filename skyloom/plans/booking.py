@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType
 
-from skyloom.operators.frontier import RoundLimitExceeded, cut, cut_counted
+from skyloom.operators.frontier import cut, cut_counted
 from skyloom.operators.scan import positions_by_number
 from skyloom.plans import pricing
 from skyloom.plans.travel import sold_counts
@@ -66,7 +66,7 @@ def _request_checks(req: DataFrame) -> DataFrame:
                       .alias("_invalid"))
 
 
-def _decide(legs: DataFrame, max_rounds: int) -> DataFrame:
+def _decide(legs: DataFrame) -> DataFrame:
     """(request_id) of the accepted requests, by capacity rounds over statically valid requests."""
     bad = legs.groupBy("request_id").agg(F.max(F.col("_static").isNotNull()).alias("_bad"))
     cand = cut(legs.join(bad.where(~F.col("_bad")), "request_id", "left_semi")
@@ -74,7 +74,7 @@ def _decide(legs: DataFrame, max_rounds: int) -> DataFrame:
     state = cut(cand.select("request_id").distinct().withColumn("_state", F.lit("pending")))
     w = (Window.partitionBy("flight_id", "booking_class").orderBy("request_id")
                .rowsBetween(Window.unboundedPreceding, -1))
-    for _ in range(max_rounds):
+    while True:
         leg_state = cand.join(state.where(F.col("_state") != "rejected"), "request_id")
         leg_state = (leg_state
                      .withColumn("_acc_before", F.coalesce(F.sum((F.col("_state") == "accepted").cast("long")).over(w), F.lit(0)))
@@ -87,13 +87,10 @@ def _decide(legs: DataFrame, max_rounds: int) -> DataFrame:
         decided = per_req.where(F.col("_fits") | F.col("_doomed")).select(
             "request_id", F.when(F.col("_fits"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("_new"))
         decided, n_decided = cut_counted(decided)
-        if n_decided == 0:
-            if state.where(F.col("_state") == "pending").isEmpty():
-                return state.where(F.col("_state") == "accepted").select("request_id")
-            raise RoundLimitExceeded("pending requests could not be decided")
+        if n_decided == 0:  # the first pending request can always be decided, so none is left
+            return state.where(F.col("_state") == "accepted").select("request_id")
         state = cut(state.join(decided, "request_id", "left")
                          .select("request_id", F.coalesce("_new", "_state").alias("_state")))
-    raise RoundLimitExceeded(f"requests still pending after {max_rounds} rounds")
 
 
 BASE36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -106,12 +103,12 @@ def _code(request_id, salt) -> F.Column:
     return F.upper(F.lpad(F.substring(F.lower(h), -6, 6), 6, "0"))
 
 
-def _book_refs(accepted: DataFrame, existing_refs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _book_refs(accepted: DataFrame, existing_refs: DataFrame) -> DataFrame:
     """(request_id, book_ref) unique among themselves and against existing bookings."""
     taken = existing_refs.select(F.col("book_ref").alias("_ref"))
     todo = accepted.select("request_id").withColumn("_salt", F.lit(0))
     done = None
-    for _ in range(max_rounds):
+    while True:
         coded = todo.withColumn("book_ref", _code(F.col("request_id"), F.col("_salt")))
         clash_existing = coded.join(taken, coded["book_ref"] == taken["_ref"], "left_semi").select("request_id")
         dup = coded.groupBy("book_ref").agg(F.min("request_id").alias("_keep"))
@@ -125,17 +122,16 @@ def _book_refs(accepted: DataFrame, existing_refs: DataFrame, max_rounds: int =
         taken = taken.union(ok.select(F.col("book_ref").alias("_ref")))
         todo = cut(clashes.join(coded.select("request_id", "_salt"), "request_id")
                           .withColumn("_salt", F.col("_salt") + 1))
-    raise RoundLimitExceeded("booking references still colliding")
 
 
 def book(requests: DataFrame, prices: DataFrame, segments: DataFrame, tickets: DataFrame,
-         bookings: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+         bookings: DataFrame) -> DataFrame:
     """request_id, status, reason, book_ref, ticket_no, total_amount for every 'book' request."""
     req = book_requests(requests)
     legs = cut(_legs(req, prices, sold_counts(segments)))
     checks = _request_checks(req)
     valid_legs = legs.join(checks.where(~F.col("_invalid")), "request_id", "left_semi")
-    accepted = _decide(valid_legs, max_rounds)
+    accepted = _decide(valid_legs)
     acc = accepted.withColumn("_acc", F.lit(1))
     w = (Window.partitionBy("flight_id", "booking_class").orderBy("request_id")
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from skyloom.operators.frontier import RoundLimitExceeded, cut, cut_counted, ensure_checkpoint_dir
+from skyloom.operators.frontier import cut, cut_counted, ensure_checkpoint_dir
 from skyloom.plans.people import ID_PATTERN, Consolidation
 from skyloom.sources.people_xml import read_people_records, staging_tables, write_people
 from skyloom.sources.tables import Tables
@@ -58,8 +58,7 @@ def pair_edges(raw_relation: DataFrame, person: DataFrame, types) -> DataFrame:
     return _known(_known(e, "person1_id", person), "person2_id", person).distinct()
 
 
-def unique_pairs(pairs: DataFrame, left: str = "person1_id", right: str = "person2_id",
-                 max_rounds: int = 10_000) -> DataFrame:
+def unique_pairs(pairs: DataFrame, left: str = "person1_id", right: str = "person2_id") -> DataFrame:
     """Pairs kept when inserted one by one in (left, right) order, skipping a pair whose left value
     is already a kept left value or whose right value is already a kept right value.
 
@@ -70,7 +69,7 @@ def unique_pairs(pairs: DataFrame, left: str = "person1_id", right: str = "perso
     """
     pending = cut(pairs.select(left, right).distinct())
     kept = None
-    for _ in range(max_rounds):
+    while True:
         first_right = pending.groupBy(left).agg(F.min(right).alias("_r"))
         first_left = pending.groupBy(right).agg(F.min(left).alias("_l"))
         accept = (pending.join(first_right, left).where(F.col(right) == F.col("_r"))
@@ -82,7 +81,6 @@ def unique_pairs(pairs: DataFrame, left: str = "person1_id", right: str = "perso
         kept = accept if kept is None else cut(kept.unionByName(accept))
         pending = cut(pending.join(accept.select(left), left, "left_anti")
                              .join(accept.select(right), right, "left_anti"))
-    raise RoundLimitExceeded(f"pairs still pending after {max_rounds} rounds")
 
 
 def same_attribute_pairs(pairs: DataFrame, person: DataFrame, column: str = "gender") -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
 from skyloom._shipping import ship_by_value
 from skyloom.functions import name_key
 from skyloom.operators.components import components_by_shared_keys
-from skyloom.operators.frontier import RoundLimitExceeded, cut, cut_counted
+from skyloom.operators.frontier import cut, cut_counted
 from skyloom.sources.fragments import REF_KINDS, parse_fragments, well_formed
 from skyloom.sources.tables import Tables
 
@@ -146,7 +146,7 @@ def fold_component(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in FOLD_SCHEMA.fields])
 
 
-def _fold(frags: DataFrame, max_rounds: int = 50) -> DataFrame:
+def _fold(frags: DataFrame) -> DataFrame:
     """Component fold with cross-component validation; returns the checkpointed fold records."""
     frags = frags.withColumn("_key", name_key(F.col("firstname"), F.col("surname")))
     base_links = (frags.where(F.col("id").isNotNull()).select(F.col("frag_id").alias("item"),
@@ -156,7 +156,7 @@ def _fold(frags: DataFrame, max_rounds: int = 50) -> DataFrame:
                                        F.concat(F.lit("n:"), "_key").alias("key"))))
     items = frags.select(F.col("frag_id").alias("item"))
     extra = None
-    for _ in range(max_rounds):
+    while True:
         links = base_links if extra is None else base_links.unionByName(extra)
         comp = components_by_shared_keys(items, links)
         grouped = frags.join(comp.select(F.col("item").alias("frag_id"), "component"), "frag_id")
@@ -171,7 +171,6 @@ def _fold(frags: DataFrame, max_rounds: int = 50) -> DataFrame:
         if n_clash == 0:
             return folded
         extra = clash if extra is None else cut(extra.unionByName(clash).distinct())
-    raise RoundLimitExceeded("name keys still shared across components")
 
 
 def _refs_of_kind(kind: str):

@@ -33,12 +33,10 @@ from skyloom.functions import instant_lit, money, percent
 from skyloom.operators.frontier import cut
 from skyloom.operators.median import approx_median_by, median_by
 from skyloom.operators.validity import join_valid_version
-from skyloom.sources.tables import Tables
+from skyloom.sources.tables import Tables, path_exists
 
 AS_OF = datetime(2025, 12, 1, tzinfo=timezone.utc)
 MIN_FLIGHTS = 3
-# Largest class list that is shipped to every executor for the flight x class grid.
-MAX_CLASSES = 10_000
 
 TIER_ROUTE = (1, "route_airplane_class")
 TIER_PAIR = (2, "airport_pair_class")
@@ -193,20 +191,16 @@ def _rule_struct(rules: DataFrame, priority: int, keys: list[str], name: str) ->
 
 
 def _class_list(seats: DataFrame) -> F.Column:
-    """Every seat class as an array literal; the class list is a small dimension, checked against MAX_CLASSES."""
-    rows = seats.select("fare_conditions").distinct().orderBy("fare_conditions").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} seat classes")
-    return F.array(*[F.lit(r.fare_conditions) for r in rows]).cast("array<string>")
+    """Every seat class, as one array that a scalar subquery gathers."""
+    return seats.select(F.array_sort(F.collect_set("fare_conditions"))).scalar()
 
 
 def upcoming_fares(flights: DataFrame, routes: DataFrame, seats: DataFrame, rules: DataFrame,
                    as_of=AS_OF) -> DataFrame:
     """Every future flight x every class, with capacity and the most specific rule's price.
 
-    The class list is a fixed-size dimension: it is read once, checked
-    against ``MAX_CLASSES`` and exploded into each flight row, so the grid
-    needs no join; capacity is a small (airplane, class) table.  The three rule tiers
+    The distinct classes are exploded into each flight row, so the grid needs
+    no join; capacity is a small (airplane, class) table.  The three rule tiers
     are plain left equi-joins (no lateral top-1), so each tier joins on its own
     key and the planner may broadcast or shuffle each independently.
     """
@@ -327,11 +321,8 @@ def refresh_price_list(spark: SparkSession, data_dir: str, warehouse_dir: str, a
     run.history.write.mode("overwrite").parquet(f"{base}/flight_sales_history")
     run.capacity.write.mode("overwrite").parquet(f"{base}/class_capacity")
     rules_path = f"{base}/pricing_rules"
-    try:
-        stored = spark.read.parquet(rules_path)
-        already = stored.where(F.col("created_at") == instant_lit(as_of)).limit(1).count() > 0
-    except Exception:  # no rule table yet
-        already = False
+    already = path_exists(spark, rules_path) and not (
+        spark.read.parquet(rules_path).where(F.col("created_at") == instant_lit(as_of)).isEmpty())
     if not already:
         run.rules.write.mode("append").parquet(rules_path)
     rules = spark.read.parquet(rules_path).where(F.col("created_at") == instant_lit(as_of))

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 
 from skyloom._shipping import ship_by_value
 from skyloom.operators.broadcast import broadcast_if_small
-from skyloom.operators.frontier import RoundLimitExceeded, cut, cut_counted
+from skyloom.operators.frontier import cut, cut_counted
 
 ship_by_value(__name__)
 
@@ -35,7 +35,7 @@ def open_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("tickets") > 0).select("src", "dst", F.col("price").cast(LongType()))
 
 
-def best_routes(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def best_routes(edges: DataFrame) -> DataFrame:
     """(src, dst, price, hops, path) for every reachable ordered pair over open edges (src = dst included)."""
     e = cut(open_edges(edges).groupBy("src", "dst").agg(F.min("price").alias("price")))
     nodes = edges.select(F.col("src").alias("n")).union(edges.select(F.col("dst").alias("n"))).distinct()
@@ -43,7 +43,7 @@ def best_routes(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
                             F.struct(F.lit(0).cast(LongType()).alias("price"), F.lit(0).alias("hops"),
                                      F.array(F.col("n")).alias("path")).alias("b")))
     frontier = best
-    for _ in range(max_rounds):
+    while True:
         cand = (frontier.join(e, frontier["node"] == e["src"])
                         .where(~F.array_contains(F.col("b.path"), F.col("dst")))
                         .select(frontier["src"], F.col("dst").alias("node"),
@@ -58,7 +58,6 @@ def best_routes(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
         best = merged
         if improved == 0:
             return best.select("src", F.col("node").alias("dst"), "b.price", "b.hops", "b.path")
-    raise RoundLimitExceeded(f"paths still improving after {max_rounds} rounds")
 
 
 def all_pairs(edges: DataFrame) -> DataFrame:

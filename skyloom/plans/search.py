@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
+from skyloom.functions import day_start
 from skyloom.operators.frontier import cut, cut_counted
 from skyloom.plans import pricing, travel
 from skyloom.sources.tables import Tables
@@ -94,7 +95,7 @@ def itineraries(requests: DataFrame, offers: DataFrame, flights: DataFrame, airp
     max_levels = max(int(top if top is not None else 0), 0)
     dist = _distances(req, dest, legs, max_levels + 1)
 
-    start = F.to_utc_timestamp(F.col("departure_date").cast("timestamp"), tz)
+    start = day_start(F.col("departure_date"), tz)
     first = (req.join(origins, "request_id")
                 .join(by_class, (F.col("origin") == F.col("departure_airport"))
                       & (F.col("booking_class") == F.col("_lcls")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from skyloom.functions import clock_text, route_label
+from skyloom.functions import clock_text, day_in_zone, route_label
 from skyloom.plans import pricing
 from skyloom.sources.tables import Tables
 
@@ -170,7 +170,7 @@ def offers(prices: DataFrame, segments: DataFrame) -> DataFrame:
 
 def days_by_offers(prices: DataFrame, k: int = 10, tz: str = "UTC") -> DataFrame:
     """Departure dates (in zone ``tz``) with the most published flight-class rows."""
-    day = F.to_date(F.from_utc_timestamp(F.col("scheduled_departure"), tz))
+    day = day_in_zone(F.col("scheduled_departure"), tz)
     return (prices.groupBy(day.alias("day")).agg(F.count(F.lit(1)).cast(LongType()).alias("flights_count"))
                   .orderBy(F.col("flights_count").desc(), "day").limit(k))
 

@@ -32,6 +32,12 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; storage faults are raised, not taken for absence."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def stream_parquet(reader, path: str):
     """A streaming Parquet source over ``path``, which may be a folder or a single file.
 

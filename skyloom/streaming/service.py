@@ -16,10 +16,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.streaming import StreamingQuery
 
 from skyloom.plans import booking, checkin, pricing
-from skyloom.sources.tables import Tables, stream_parquet
+from skyloom.sources.tables import Tables, path_exists, stream_parquet
 
 REQUEST_SCHEMA = ("request_id long, kind string, submitted_at timestamp, from_point string, to_point string, "
                   "departure_date date, booking_class string, max_connections int, result_limit int, "
@@ -29,10 +30,9 @@ REQUEST_SCHEMA = ("request_id long, kind string, submitted_at timestamp, from_po
 
 def _earlier(spark: SparkSession, path: str, epoch: int, like: DataFrame) -> DataFrame:
     """Rows written by epochs before ``epoch`` under ``path`` (empty when none)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    if not path_exists(spark, path):
         return like.limit(0)
+    df = spark.read.schema(StructType([*like.schema, StructField("epoch", IntegerType())])).parquet(path)
     return df.where(F.col("epoch") < epoch).drop("epoch").select(*like.columns)
 
 

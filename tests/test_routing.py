@@ -9,18 +9,9 @@ from skyloom.plans import routing
 
 SCHEMA = "src string, dst string, price long, tickets int"
 
-# The 16-edge demo network: (a, b, price a->b, tickets a->b, price b->a, tickets b->a).
-HAND = [("City1", "Capital", 200, 5, 250, 5), ("City2", "Capital", 200, 5, 250, 5),
-        ("City3", "Capital", 300, 3, 400, 3), ("City1", "Town1_X", 50, 2, 150, 2),
-        ("Town1_X", "TownX_2", 50, 2, 150, 2), ("TownX_2", "City2", 50, 3, 150, 3),
-        ("City2", "Town2_3", 50, 2, 150, 2), ("Town2_3", "City3", 50, 3, 150, 2)]
-
-
-def _hand_edges():
-    out = []
-    for a, b, p1, t1, p2, t2 in HAND:
-        out += [(a, b, p1, t1), (b, a, p2, t2)]
-    return out
+# A made-up ferry network: one loop with a dear shortcut, and two islands apart from it.
+FERRIES = [("Ash", "Birch", 7, 1), ("Birch", "Cedar", 4, 3), ("Ash", "Cedar", 15, 2), ("Cedar", "Dogwood", 9, 2),
+           ("Dogwood", "Ash", 3, 4), ("Elm", "Fir", 20, 1), ("Fir", "Elm", 20, 0)]
 
 
 def serial_best(edges):
@@ -61,11 +52,11 @@ def _got(spark, edges):
     return {(r.src, r.dst): (r.status, r.price, r.path) for r in df.collect()}
 
 
-def test_hand_network(spark):
-    got = _got(spark, _hand_edges())
-    assert got[("City1", "City3")][1] == 250 and got[("City1", "City2")][1] == 150
-    assert got[("City2", "City3")][1] == 100 and got[("City1", "City1")] == ("ok", 0, [])
-    assert got == serial_best(_hand_edges())
+def test_ferry_network(spark):
+    got = _got(spark, FERRIES)
+    assert got[("Ash", "Dogwood")] == ("ok", 20, ["Ash", "Birch", "Cedar", "Dogwood"])
+    assert got[("Fir", "Elm")][0] != "ok" and got[("Elm", "Elm")] == ("ok", 0, [])
+    assert got == serial_best(FERRIES)
 
 
 def test_random_networks_with_ties(spark):
@@ -106,15 +97,13 @@ def _served(spark, edges, requests):
     return {r.seq: (r.customer, r.status, r.price, r.path) for r in df.collect()}
 
 
-def test_path_booking_hand_network(spark):
-    requests = [(10, 1, "City1", "City3"), (11, 1, "City1", "City3"), (12, 2, "City3", "City3"),
-                (13, 2, "Nowhere", "City1"), (14, 3, "City1", "Nowhere"), (15, 3, "City1", "City3"),
-                (16, 4, "City1", "City3"), (17, 4, "City1", "City3"), (18, 5, "Capital", "City1")]
-    requests += [(100 + i, 6, "City1", "City2") for i in range(12)]
-    got = _served(spark, _hand_edges(), requests)
-    assert got[10] == (1, "booked", 250, ["City1", "Town1_X", "TownX_2", "City2", "Town2_3", "City3"])
-    assert got[12] == (2, "booked", 0, []) and got[13][1] == "rejected" and got[14][1] == "rejected"
-    assert got == serial_serve(_hand_edges(), requests)
+def test_path_booking_ferry_network(spark):
+    requests = [(1, 1, "Ash", "Dogwood"), (2, 1, "Ash", "Dogwood"), (3, 2, "Ash", "Dogwood"), (4, 2, "Elm", "Elm"),
+                (5, 3, "Fir", "Elm"), (6, 3, "Atlantis", "Ash"), (7, 4, "Elm", "Fir"), (8, 4, "Elm", "Fir")]
+    got = _served(spark, FERRIES, requests)
+    assert got[1][2:] == (20, ["Ash", "Birch", "Cedar", "Dogwood"]) and got[2][2:] == (24, ["Ash", "Cedar", "Dogwood"])
+    assert [got[i][1] for i in range(3, 9)] == ["rejected", "booked", "rejected", "rejected", "booked", "rejected"]
+    assert got == serial_serve(FERRIES, requests)
 
 
 def test_path_booking_random_networks(spark):

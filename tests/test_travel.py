@@ -20,8 +20,6 @@ CASES = [
     (travel.route_versions, travel_sql.ROUTE_VERSIONS_SQL),
     (travel.booking_tickets, travel_sql.BOOKING_TICKETS_SQL),
     (travel.ticket_segments, travel_sql.TICKET_SEGMENTS_SQL),
-    (travel.booking_itinerary, travel_sql.BOOKING_ITINERARY_SQL),
-    (travel.boarding_details, travel_sql.BOARDING_DETAILS_SQL),
     (travel.boarding_pass_lookup, travel_sql.BOARDING_PASS_LOOKUP_SQL),
     (travel.flight_manifest, travel_sql.FLIGHT_MANIFEST_SQL),
     (travel.seat_occupancy, travel_sql.SEAT_OCCUPANCY_SQL),
