@@ -1,36 +1,33 @@
 """Record consolidation: dirty person fragments -> merged people -> resolved,
 labelled family links -> a validated people document.
 
-Merging follows a serial rule over fragments in ``frag_id`` (arrival) order:
-a fragment joins the entity indexed by its id, else the entity indexed by its
-name key (firstname + ' ' + surname); when both exist and differ, the id
-entity absorbs the name entity.  Absorbing keeps each scalar's own non-null
-value and unions the reference sets; the target is then re-indexed under its
-id and its name key.  Entities never indexed by an id are not people.
-
-Fragments interact only through equal ids and equal name keys, so the fold is
-exact per connected component of the "shares an id or a name key" relation:
-
-1. components come from min-label propagation on Spark
-   (``operators.components``);
-2. each component is folded in arrival order by ``applyInPandas``; the
-   components are independent and spread over all tasks;
-3. a join checks that no component indexed a name key that a fragment of
-   another component looks up (a name assembled from two fragments can do
-   that); such components are linked and folded again until none is left.
-
-The final name index is global: per key, the entity indexed last in arrival
-order.  References resolve by id, else through that index, and are labelled
-by the target's gender.
+Fragments join groups in ``frag_id`` (arrival) order.  A fragment joins the
+group that last claimed its id, together with the group that last claimed its
+name key (firstname + ' ' + surname); the former comes first.  The grown group
+then claims its own id and name key.  A person is a group that claimed an id.
+
+The work is split so that Python only sees keys:
+
+1. fragments that share an id or a name key form components
+   (``operators.components``); each component is grouped on its own, from ids
+   and names alone, which gives every person's fragments in joining order;
+2. Spark joins the fragments' contents back and aggregates them: each field is
+   the first stated value in joining order, references are the distinct ones;
+3. a group may claim a name that no single fragment states.  Components that
+   such a claim connects are linked and grouped again until none is left.
+
+References resolve by id, else by the group that claimed the name last, and
+are labelled by the target's gender.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from skyloom._shipping import ship_by_value
 from skyloom.functions import name_key
@@ -41,141 +38,69 @@ from skyloom.sources.tables import Tables
 
 ship_by_value(__name__)
 
-REF_SCHEMA = ArrayType(StructType([StructField("kind", StringType()), StructField("ref", StringType()),
-                                   StructField("frag_id", LongType())]))
-
-# One output row per record of the fold; ``rec`` tells which fields are set.
-FOLD_SCHEMA = StructType([
-    StructField("component", LongType()),
-    StructField("rec", StringType()),        # person | name_index | lost
-    StructField("id", StringType()),
-    StructField("firstname", StringType()),
-    StructField("surname", StringType()),
-    StructField("gender", StringType()),
-    StructField("children_number", IntegerType()),
-    StructField("siblings_number", IntegerType()),
-    StructField("refs", REF_SCHEMA),
-    StructField("name_key", StringType()),
-    StructField("indexed_at", LongType()),
-    StructField("frag_id", LongType()),
-])
-
-SCALARS = ("id", "firstname", "surname", "full_name", "gender", "children_number", "siblings_number")
-
-
-class _Entity:
-    __slots__ = (*SCALARS, "refs", "into")
-
-    def __init__(self):
-        for s in SCALARS:
-            setattr(self, s, None)
-        self.refs = {k: {} for k in REF_KINDS}
-        self.into = []
-
-    def absorb(self, other) -> None:
-        for s in SCALARS:
-            if getattr(self, s) is None:
-                setattr(self, s, getattr(other, s))
-        for k in REF_KINDS:
-            mine = self.refs[k]
-            for ref, frag in other.refs[k].items():
-                if ref not in mine or frag < mine[ref]:
-                    mine[ref] = frag
-
-    def key(self):
-        if self.firstname is None or self.surname is None:
-            return None
-        return f"{self.firstname} {self.surname}"
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) else v
-
-
-def fold_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold the fragments of one component in frag_id order (the serial merge rule)."""
-    pdf = pdf.sort_values("frag_id")
-    component = int(pdf["component"].iloc[0])
-    by_id, by_name, name_at, target_of = {}, {}, {}, {}
-    for row in pdf.itertuples(index=False):
-        x = _Entity()
-        for s in SCALARS:
-            v = _none(getattr(row, s))
-            setattr(x, s, int(v) if s.endswith("_number") and v is not None else v)
-        for k in REF_KINDS:
-            refs = getattr(row, f"{k}_refs")
-            x.refs[k] = {r: int(row.frag_id) for r in (refs if refs is not None else [])}
-        key = x.key()
-        a = by_id.get(x.id) if x.id is not None else None
-        b = by_name.get(key) if key is not None else None
-        if a is not None and b is not None:
-            target = a
-            if a is not b:
-                a.absorb(b)
-                b.into.append(a)
+FIELDS = ["firstname", "surname", "gender", "children_number", "siblings_number"]
+
+# A row with a name key says who holds that name since ``frag_id``; any other row is a fragment of a person.
+GROUPING_SCHEMA = "component long, id string, name_key string, frag_id long, place int"
+
+
+def _claims(traits: list) -> Iterator[tuple[str, str]]:
+    """The keys under which a group with this id, first name and surname is found."""
+    pid, first, last = traits
+    if pid is not None:
+        yield "id", pid
+    if first is not None and last is not None:
+        yield "name", f"{first} {last}"
+
+
+def group_component(rows: pd.DataFrame) -> pd.DataFrame:
+    """Group the fragments of one component; see the module's description for the rule."""
+    component = int(rows["component"].iloc[0])
+    rows = rows.sort_values("frag_id")[["frag_id", "id", "firstname", "surname"]]
+    members, traits = [], []     # per group: its fragments in joining order; its id, first name and surname
+    holder, since = {}, {}       # per key: the group that claimed it last, and the fragment that made it do so
+    for frag, *stated in rows.itertuples(index=False, name=None):
+        members.append({frag: None})
+        traits.append([None if pd.isna(v) else v for v in stated])
+        newest = len(members) - 1
+        first, *others = [holder[k] for k in _claims(traits[newest]) if k in holder] + [newest]
+        for group in others:
+            members[first] |= members[group]
+            traits[first] = [b if a is None else a for a, b in zip(traits[first], traits[group])]
+        for key in _claims(traits[first]):
+            holder[key], since[key] = first, frag
+    found = []
+    for (kind, key), group in holder.items():
+        if kind == "name":
+            found.append((component, traits[group][0], key, since[kind, key], None))
         else:
-            target = a or b or _Entity()
-        target.absorb(x)
-        target_of[int(row.frag_id)] = target
-        if target.id is not None:
-            by_id[target.id] = target
-        tk = target.key()
-        if tk is not None:
-            by_name[tk] = target
-            name_at[tk] = int(row.frag_id)
-
-    people = set(map(id, by_id.values()))
-    rows = []
-    for pid, e in by_id.items():
-        refs = [(k, r, f) for k in REF_KINDS for r, f in sorted(e.refs[k].items())]
-        rows.append((component, "person", pid, e.firstname, e.surname, e.gender, e.children_number,
-                     e.siblings_number, refs, None, None, None))
-    for key, e in by_name.items():
-        rows.append((component, "name_index", e.id, None, None, None, None, None, None, key, name_at[key], None))
-    for frag, e in target_of.items():
-        seen, todo, reached = set(), [e], False
-        while todo and not reached:
-            cur = todo.pop()
-            if id(cur) in seen:
-                continue
-            seen.add(id(cur))
-            reached = id(cur) in people
-            todo.extend(cur.into)
-        if not reached:
-            rows.append((component, "lost", None, None, None, None, None, None, None, None, None, frag))
-    return pd.DataFrame(rows, columns=[f.name for f in FOLD_SCHEMA.fields])
-
-
-def _fold(frags: DataFrame) -> DataFrame:
-    """Component fold with cross-component validation; returns the checkpointed fold records."""
-    frags = frags.withColumn("_key", name_key(F.col("firstname"), F.col("surname")))
-    base_links = (frags.where(F.col("id").isNotNull()).select(F.col("frag_id").alias("item"),
-                                                              F.concat(F.lit("i:"), "id").alias("key"))
-                  .unionByName(frags.where(F.col("_key").isNotNull())
-                               .select(F.col("frag_id").alias("item"),
-                                       F.concat(F.lit("n:"), "_key").alias("key"))))
-    items = frags.select(F.col("frag_id").alias("item"))
-    extra = None
+            found += [(component, key, None, frag, place) for place, frag in enumerate(members[group])]
+    return pd.DataFrame(found, columns=["component", "id", "name_key", "frag_id", "place"])
+
+
+def group_fragments(frags: DataFrame) -> DataFrame:
+    """Rows of ``GROUPING_SCHEMA`` for all fragments, checkpointed."""
+    keyed = frags.select("frag_id", "id", "firstname", "surname",
+                         name_key(F.col("firstname"), F.col("surname")).alias("name_key"))
+    item = F.col("frag_id").alias("item")
+    links = (keyed.select(item, F.concat(F.lit("i:"), "id").alias("key"))
+                  .unionByName(keyed.select(item, F.concat(F.lit("n:"), "name_key").alias("key"))))
     while True:
-        links = base_links if extra is None else base_links.unionByName(extra)
-        comp = components_by_shared_keys(items, links)
-        grouped = frags.join(comp.select(F.col("item").alias("frag_id"), "component"), "frag_id")
-        folded = cut(grouped.drop("_key").groupBy("component").applyInPandas(fold_component, FOLD_SCHEMA))
-        indexed = folded.where(F.col("rec") == "name_index").select("component", "name_key")
-        lookups = grouped.where(F.col("_key").isNotNull()).select(
-            F.col("component").alias("_other"), F.col("_key").alias("name_key")).distinct()
-        clash = (indexed.join(lookups, "name_key")
-                        .where(F.col("component") != F.col("_other"))
-                        .select(F.col("component").alias("item"), F.concat(F.lit("n:"), "name_key").alias("key")))
-        clash, n_clash = cut_counted(clash.distinct())
-        if n_clash == 0:
-            return folded
-        extra = clash if extra is None else cut(extra.unionByName(clash).distinct())
-
-
-def _refs_of_kind(kind: str):
-    """Sorted references of one kind from the ``refs`` provenance array."""
-    return F.array_sort(F.transform(F.filter("refs", lambda r: r["kind"] == F.lit(kind)), lambda r: r["ref"]))
+        component = components_by_shared_keys(keyed.select(item), links).withColumnRenamed("item", "frag_id")
+        placed = cut(keyed.join(component, "frag_id"))
+        groups = cut(placed.drop("name_key").groupBy("component").applyInPandas(group_component, GROUPING_SCHEMA))
+        stated = placed.select("name_key", F.col("component").alias("_other")).distinct()
+        bridges, found = cut_counted(groups.join(stated, "name_key")
+                                           .where(F.col("component") != F.col("_other"))
+                                           .select(F.col("component").alias("item"),
+                                                   F.concat(F.lit("n:"), "name_key").alias("key")).distinct())
+        if found == 0:
+            return groups
+        links = links.unionByName(bridges)
+
+
+def _refs_of_kind(kind: str) -> Column:
+    return F.transform(f"{kind}_refs", lambda ref: F.struct(F.lit(kind).alias("kind"), ref.alias("ref")))
 
 
 class Consolidation:
@@ -184,23 +109,31 @@ class Consolidation:
     def __init__(self, fragments: DataFrame):
         self.parsed = cut(parse_fragments(fragments))
         self.fragments = well_formed(self.parsed)
-        self.folded = _fold(self.fragments)
-        people = self.folded.where(F.col("rec") == "person")
-        self.people_refs = people.select("id", "refs")
-        self.people = people.select(
-            "id", "firstname", "surname", "gender", "children_number", "siblings_number",
-            *[_refs_of_kind(k).alias(f"{k}_refs") for k in REF_KINDS])
-        index = self.folded.where(F.col("rec") == "name_index")
-        self.name_index = (index.groupBy("name_key")
-                                .agg(F.max(F.struct("indexed_at", "id")).alias("_last"))
-                                .select("name_key", F.col("_last.id").alias("id")))
-
+        groups = group_fragments(self.fragments)
+        self.members = groups.where(F.col("name_key").isNull()).select("id", "frag_id", "place")
+        contents = self.members.join(self.fragments.drop("id"), "frag_id")
+        self.persons = cut(contents.groupBy("id").agg(
+            *[F.min_by(f, F.when(F.col(f).isNotNull(), F.col("place"))).alias(f) for f in FIELDS]))
+        stated = F.flatten(F.array(*[_refs_of_kind(k) for k in REF_KINDS]))
+        self.people_refs = cut(contents.select("id", "frag_id", F.explode(stated).alias("r"))
+                                       .groupBy("id", "r.kind", "r.ref").agg(F.min("frag_id").alias("frag_id")))
+        self.name_index = (groups.where(F.col("name_key").isNotNull()).groupBy("name_key")
+                                 .agg(F.max_by("id", "frag_id").alias("id")))
+
+    @property
+    def people(self) -> DataFrame:
+        """One row per merged person: its fields and its sorted references of each kind."""
+        refs = self.people_refs.groupBy("id").agg(
+            *[F.array_sort(F.collect_set(F.when(F.col("kind") == k, F.col("ref")))).alias(f"{k}_refs")
+              for k in REF_KINDS])
+        none = F.array().cast(ArrayType(StringType()))
+        return self.persons.join(refs, "id", "left").select(
+            "id", *FIELDS, *[F.coalesce(f"{k}_refs", none).alias(f"{k}_refs") for k in REF_KINDS])
 
     def resolved(self) -> DataFrame:
-        """Distinct (person_id, kind, target_id) for every reference that resolves to a person."""
-        refs = self.people_refs.select(F.col("id").alias("person_id"), F.explode("refs").alias("r")).select(
-            "person_id", F.col("r.kind").alias("kind"), F.col("r.ref").alias("ref"), F.col("r.frag_id").alias("frag_id"))
-        ids = self.people.select(F.col("id").alias("ref"), F.lit(True).alias("_is_id"))
+        """Every reference with the id of the person it means; null when it means nobody."""
+        refs = self.people_refs.withColumnRenamed("id", "person_id")
+        ids = self.persons.select(F.col("id").alias("ref"), F.lit(True).alias("_is_id"))
         named = self.name_index.where(F.col("id").isNotNull()).select(
             F.col("name_key").alias("ref"), F.col("id").alias("_named"))
         out = (refs.join(ids, "ref", "left").join(named, "ref", "left")
@@ -210,7 +143,7 @@ class Consolidation:
     def relations(self) -> DataFrame:
         """Resolved links labelled by the target's gender."""
         res = self.resolved().where(F.col("target_id").isNotNull()).select("person_id", "kind", "target_id").distinct()
-        g = self.people.select(F.col("id").alias("target_id"), F.lower(F.col("gender")).alias("_g"))
+        g = self.persons.select(F.col("id").alias("target_id"), F.lower(F.col("gender")).alias("_g"))
         labels = {"parent": ("father", "mother", "parent"), "spouse": ("husband", "wife", "spouse"),
                   "child": ("son", "daughter", "child"), "sibling": ("brother", "sister", "sibling")}
         label = None
@@ -231,7 +164,7 @@ class Consolidation:
             *[F.array_sort(F.collect_set(F.when(F.col("label") == s, F.col("target_id")))).alias(s)
               for s in many])
         empty = F.array().cast(ArrayType(StringType()))
-        return (self.people.select("id", "firstname", "surname", "gender")
+        return (self.persons.select("id", "firstname", "surname", "gender")
                 .join(slots, "id", "left")
                 .select("id", F.coalesce("firstname", F.lit("")).alias("firstname"),
                         F.coalesce("surname", F.lit("")).alias("surname"),
@@ -244,7 +177,7 @@ class Consolidation:
         bad = self.parsed.where(~F.col("ok")).select(
             "frag_id", F.lit("malformed").alias("kind"), F.lit(None).cast(StringType()).alias("person_id"),
             F.lit(None).cast(StringType()).alias("ref"))
-        lost = self.folded.where(F.col("rec") == "lost").select(
+        lost = self.fragments.join(self.members, "frag_id", "left_anti").select(
             "frag_id", F.lit("no_key").alias("kind"), F.lit(None).cast(StringType()).alias("person_id"),
             F.lit(None).cast(StringType()).alias("ref"))
         unresolved = (self.resolved().where(F.col("target_id").isNull())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -29,59 +30,73 @@ def _frames(spark, xmls):
                                  "frag_id long, source_file string, xml string")
 
 
-def serial_fold(rows):
-    """The merge rule applied to all fragments at once, in frag_id order."""
-    by_id, by_name = {}, {}
-    for r in sorted(rows, key=lambda r: r["frag_id"]):
-        x = {k: r[k] for k in ("id", "firstname", "surname", "gender", "children_number", "siblings_number")}
-        x["refs"] = {k: set(r[f"{k}_refs"]) for k in fr.REF_KINDS}
-        key = None if x["firstname"] is None or x["surname"] is None else f"{x['firstname']} {x['surname']}"
-        a = by_id.get(x["id"]) if x["id"] else None
-        b = by_name.get(key) if key else None
-
-        def absorb(t, o):
-            for k in ("id", "firstname", "surname", "gender", "children_number", "siblings_number"):
-                if t[k] is None:
-                    t[k] = o[k]
-            for k in fr.REF_KINDS:
-                t["refs"][k] |= o["refs"][k]
-
-        if a is not None and b is not None:
-            t = a
-            if a is not b:
-                absorb(a, b)
-        else:
-            t = a or b or {k: None for k in ("id", "firstname", "surname", "gender", "children_number",
-                                             "siblings_number")} | {"refs": {k: set() for k in fr.REF_KINDS}}
-        absorb(t, x)
-        if t["id"]:
-            by_id[t["id"]] = t
-        if t["firstname"] is not None and t["surname"] is not None:
-            by_name[f"{t['firstname']} {t['surname']}"] = t
-    return by_id, by_name
-
-
-def _people_rows(df):
-    return {r.id: (r.firstname, r.surname, r.gender, r.children_number, r.siblings_number,
-                   tuple(r.spouse_refs), tuple(r.parent_refs), tuple(r.child_refs), tuple(r.sibling_refs))
-            for r in df.collect()}
-
-
-def _serial_people(by_id):
-    return {i: (e["firstname"], e["surname"], e["gender"], e["children_number"], e["siblings_number"],
-                *[tuple(sorted(e["refs"][k])) for k in fr.REF_KINDS]) for i, e in by_id.items()}
+FIELDS = ["id", "firstname", "surname", "gender", "children_number", "siblings_number"]
+
+
+def said(group, field):
+    """The first stated value of a field among the fragments of a group."""
+    return next((f[field] for f in group if f[field] is not None), None)
+
+
+def full_name(group):
+    names = said(group, "firstname"), said(group, "surname")
+    return None if None in names else " ".join(names)
+
+
+def grouped_one_by_one(rows):
+    """Brute force: a group is the list of its fragments, and every value is looked up in that list."""
+    ids, names = {}, {}
+    for row in sorted(rows, key=lambda r: r["frag_id"]):
+        group = ids.get(row["id"])
+        namesakes = names.get(full_name([row]))
+        if group is None:
+            group = [] if namesakes is None else namesakes
+        elif namesakes is not None and namesakes is not group:
+            group.extend(namesakes)
+        group.append(row)
+        if said(group, "id") is not None:
+            ids[said(group, "id")] = group
+        if full_name(group) is not None:
+            names[full_name(group)] = group
+    return ids, names
+
+
+def _as_person(group):
+    refs = [sorted({ref for f in group for ref in f[f"{k}_refs"]}) for k in fr.REF_KINDS]
+    return [said(group, f) for f in FIELDS] + refs
+
+
+def _assert_grouped(c):
+    ids, names = grouped_one_by_one([r.asDict() for r in c.fragments.collect()])
+    columns = FIELDS + [f"{k}_refs" for k in fr.REF_KINDS]
+    assert {r["id"]: [r[k] for k in columns] for r in c.people.collect()} == {i: _as_person(g) for i, g in ids.items()}
+    assert {r.name_key: r.id for r in c.name_index.collect()} == {n: said(g, "id") for n, g in names.items()}
+    kept = {f["frag_id"] for g in ids.values() for f in g}
+    lost = {r.frag_id for r in c.rejects().where("kind = 'no_key'").collect()}
+    assert lost == {r.frag_id for r in c.fragments.collect()} - kept
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_fold_equals_serial_fold(spark, folder):
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    table = spark.read.parquet(f"{d}/person_fragments.parquet")
-    c = people.Consolidation(table)
-    rows = [r.asDict() for r in c.fragments.collect()]
-    by_id, by_name = serial_fold(rows)
-    assert _people_rows(c.people) == _serial_people(by_id)
-    index = {r.name_key: r.id for r in c.name_index.collect()}
-    assert index == {k: e["id"] for k, e in by_name.items()}
+def test_people_equal_fragments_grouped_one_by_one(spark, folder):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "person_fragments.parquet"))
+    _assert_grouped(people.Consolidation(table))
+
+
+def test_namesakes_and_names_put_together_from_parts(spark):
+    # made-up records with few ids and names, so that groups meet, part and take over each other's names
+    rng = random.Random(5)
+
+    def part(tag, values):
+        v = rng.choice(values)
+        return "" if v is None else f"<{tag}>{v}</{tag}>"
+
+    xmls = []
+    for _ in range(150):
+        pid = rng.choice([None, *[f"P{n:06d}" for n in range(25)]])
+        xmls.append("<person" + (f' id="{pid}"' if pid else "") + ">" + part("firstname", [None, *"ABCDEFGH"])
+                    + part("surname", [None, *"STUVWXYZ"]) + part("gender", [None, "M", "F"])
+                    + f'<siblings val="P{rng.randrange(25):06d}"/></person>')
+    _assert_grouped(people.Consolidation(_frames(spark, xmls)))
 
 
 def test_hand_case(spark):
