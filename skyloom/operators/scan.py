@@ -25,9 +25,11 @@ DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH, low: str | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``keys`` with ``order`` <= this row's.
 
+    ``low``, if named, is the lowest total that the key had before this row, its start at 0 included.
+
     ``order`` is an integral column, unique within a key; buckets are ranges of
     ``bucket_width`` consecutive ``order`` values.
     """
@@ -36,12 +38,17 @@ def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, ou
     rows = df.withColumn("_bucket", b)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_local", F.sum(value).over(inner))
-    totals = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_bt"))
+    lowest = [] if low is None else [F.min("_local").alias("_dip")]
+    totals = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_bt"), *lowest)
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_bt").over(before), F.lit(0))).drop("_bt")
-    return (rows.join(offsets, [*keys, "_bucket"])
-                .withColumn(out, F.col("_off") + F.col("_local"))
-                .drop("_bucket", "_local", "_off"))
+    if low is not None:
+        offsets = offsets.withColumn("_low", F.least(F.min(F.col("_off") + F.col("_dip")).over(before), F.lit(0)))
+        rows = rows.withColumn("_dipped", F.min("_local").over(inner.rowsBetween(Window.unboundedPreceding, -1)))
+    ran = rows.join(offsets.drop("_dip"), [*keys, "_bucket"]).withColumn(out, F.col("_off") + F.col("_local"))
+    if low is not None:
+        ran = ran.withColumn(low, F.least("_low", F.col("_off") + F.col("_dipped")))
+    return ran.drop("_bucket", "_local", "_off", "_low", "_dipped")
 
 
 def positions_by_number(df: DataFrame, order: Sequence[str], out: str,
@@ -90,5 +97,5 @@ def _positions(rows: DataFrame, order: list[str], out: str) -> DataFrame:
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Exact integer floor division (rounds toward minus infinity)."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    """Integer floor division (rounds toward minus infinity), exact for all longs; null when ``b`` is 0."""
+    return F.call_function("div", a - F.pmod(a, F.nullif(b, F.lit(0))), F.nullif(b, F.lit(0)))

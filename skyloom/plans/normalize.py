@@ -16,13 +16,12 @@ violations and quality totals are reported as rows, never by failing.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from skyloom.operators.frontier import cut, cut_counted, ensure_checkpoint_dir
+from skyloom.operators.components import connected_components
+from skyloom.operators.frontier import cut, cut_counted, work_folder
 from skyloom.plans.people import ID_PATTERN, Consolidation
 from skyloom.sources.people_xml import read_people_records, staging_tables, write_people
 from skyloom.sources.tables import Tables
@@ -183,12 +182,6 @@ class Normalization:
                 "sibling_of": self.sibling_of}
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for this run's intermediate tables, inside the session's checkpoint folder."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/skyloom-work/{name}-{uuid.uuid4().hex}"
-
-
 def export_document(spark: SparkSession, data_dir: str, path: str, files: int | None = None) -> None:
     """Consolidate the fragments of ``data_dir`` and write the people document under ``path``."""
     write_people(Consolidation(Tables(spark, data_dir).person_fragments).document_rows(), path, files)
@@ -282,6 +275,25 @@ def people_normalization(spark: SparkSession, data_dir: str, gender_check: bool
     return normalize_people(spark, f"{work}/document", f"{work}/warehouse", gender_check)
 
 
+def families(raw_relation: DataFrame, person: DataFrame) -> DataFrame:
+    """Each complete person with the smallest id of its family and the family's size.
+
+    A family is everyone joined by staged relations of any type, in either
+    direction, over any number of steps between complete people.
+    """
+    links = _known(_known(raw_relation.select("person_id", "ref_id"), "person_id", person), "ref_id", person)
+    found = connected_components(links, "person_id", "ref_id", "person_id", "_family")
+    placed = cut(person.select(F.col("id").alias("person_id")).join(found, "person_id", "left")
+                       .select("person_id", F.coalesce("_family", "person_id").alias("family_id")))
+    sizes = placed.groupBy("family_id").agg(F.count(F.lit(1)).alias("members"))
+    return placed.join(sizes, "family_id").select("person_id", "family_id", "members")
+
+
+def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_person, raw_relation = _staged(spark, data_dir)
+    return families(raw_relation, complete_people(raw_person))
+
+
 DEFAULT_DELETE_IDS = ("P000001", "P000002", "P000003")
 
 

@@ -154,6 +154,19 @@ class Consolidation:
         return (res.join(g, "target_id", "left")
                    .select("person_id", label.alias("label"), "target_id").distinct())
 
+    def relative_gaps(self) -> DataFrame:
+        """Declared numbers of children and siblings that differ from the relatives a person's own links name."""
+        kinds = {"child": "children", "sibling": "siblings"}
+        found = (self.resolved().where(F.col("kind").isin(*kinds) & (F.col("target_id") != F.col("person_id")))
+                     .groupBy("person_id", "kind").agg(F.count_distinct("target_id").alias("found")))
+        declared = self.persons.select(F.col("id").alias("person_id"), F.explode(F.array(
+            *[F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("name"), F.col(f"{name}_number").alias("declared"))
+              for kind, name in kinds.items()])).alias("d")).select("person_id", "d.*")
+        return (declared.where(F.col("declared").isNotNull()).join(found, ["person_id", "kind"], "left")
+                        .select("person_id", F.col("name").alias("kind"), "declared",
+                                F.coalesce("found", F.lit(0)).cast(LongType()).alias("found"))
+                        .where(F.col("declared") != F.col("found")))
+
     def document_rows(self) -> DataFrame:
         """One row per person: text fields ('' when missing) and the 12 relation slots."""
         rel = self.relations()
@@ -260,6 +273,10 @@ def consolidation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Consolidation(Tables(spark, data_dir).person_fragments).rejects()
 
 
+def declared_relative_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Consolidation(Tables(spark, data_dir).person_fragments).relative_gaps()
+
+
 def validate_people_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_document(record_consolidation(spark, data_dir))
 

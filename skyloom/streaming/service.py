@@ -91,7 +91,7 @@ def results(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_check_in(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    from skyloom.plans.normalize import work_folder
+    from skyloom.operators.frontier import work_folder
     work = work_folder(spark, "checkin-stream")
     start_check_in(spark, os.path.join(data_dir, "service_requests.parquet"), data_dir, f"{work}/out",
                    f"{work}/checkpoint", seed).awaitTermination()
@@ -99,7 +99,7 @@ def stream_check_in(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 
 
 def stream_booking(spark: SparkSession, data_dir: str, as_of=pricing.AS_OF) -> DataFrame:
-    from skyloom.plans.normalize import work_folder
+    from skyloom.operators.frontier import work_folder
     work = work_folder(spark, "booking-stream")
     start_booking(spark, os.path.join(data_dir, "service_requests.parquet"), data_dir, f"{work}/out",
                   f"{work}/checkpoint", as_of).awaitTermination()

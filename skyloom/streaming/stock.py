@@ -85,7 +85,7 @@ def start_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 def stock_alerts_stream(spark: SparkSession, data_dir: str, steps: Mapping[str, int] | None = None) -> DataFrame:
     """Run the alert stream over the feed table to completion and return the alerts written."""
-    from skyloom.plans.normalize import work_folder
+    from skyloom.operators.frontier import work_folder
     work = work_folder(spark, "stock-stream")
     q = start_alerts(spark, f"{data_dir.rstrip('/')}/stock_movements.parquet", f"{work}/alerts",
                      f"{work}/checkpoint", steps)
