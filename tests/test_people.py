@@ -136,3 +136,14 @@ def test_parse_rules(spark):
     assert p["id"] == "P1" and p["firstname"] == "B" and p["gender"] == "male"
     assert p["sibling_refs"] == ["P2", "P3"] and p["children_number"] == 7 and p["siblings_number"] is None
     assert [r.ok for r in broken] == [False, False]
+
+
+def test_relative_gaps(spark):
+    # made-up records: a number that is right, one too high, one that is no number, and a link to oneself
+    c = people.Consolidation(_frames(spark, [
+        '<person id="P000001"><firstname>A</firstname><surname>B</surname><children-number value="1"/>'
+        '<siblings-number value="2"/><son id="P000002"/><siblings val="P000001 P000002"/></person>',
+        '<person id="P000002"><firstname>C</firstname><surname>B</surname><children-number value="two"/>'
+        '<siblings-number value="3"/></person>']))
+    got = {(r.person_id, r.kind, r.declared, r.found) for r in c.relative_gaps().collect()}
+    assert got == {("P000001", "siblings", 2, 1), ("P000002", "siblings", 3, 0)}
