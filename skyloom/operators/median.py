@@ -33,14 +33,14 @@ def median_by(df: DataFrame, keys: Sequence[str], value: str, out: str = "median
     Also available to ``final``: ``_c`` (rows per value) and ``value``.
 
     ``distinct_by`` names further columns that identify a row: rows equal in
-    keys, value and those columns count once.  The rows are then shuffled once
-    by (keys, value), which spreads a hot group over its distinct values, and
-    both the de-duplication and the value counts run on that partitioning.
+    keys, value and those columns count once.  Repeats are dropped on the whole
+    row, so that rows of one much repeated value are spread over all tasks and
+    already counted there before they meet.
     """
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull())
     if distinct_by:
-        rows = rows.repartition(*keys, value).dropDuplicates([*keys, value, *distinct_by])
+        rows = rows.select(*keys, value, *distinct_by).distinct()
     counted = (rows.groupBy(*keys, value)
                  .agg(F.count(F.lit(1)).alias("_c"), *partial))
     w = Window.partitionBy(*keys).orderBy(value)

@@ -1,16 +1,12 @@
 """Fare pricing: sales history -> three tiers of median-price rules -> a price
 for every class of every future flight.
 
-The whole job is one lazy plan.  Segments are shuffled once, by (flight,
-class, price): that one partitioning serves both the de-duplication of exact
-repeats and the per-value counts, and spreads a hot flight over its distinct
-prices.  Further shuffles are the per-group median windows (over distinct
-values only) and the joins of future flights to the rule tiers.  Every
-aggregation is partial (map-side combined) before its shuffle, and no step
-keeps a whole group in memory: the
-medians are computed from (group, value) counts with a spilling window sort
-(``operators.median``), so a charter flight holding a large share of all sales
-costs one sorted run of its distinct prices, not one in-memory map of all rows.
+Segments of past flights are kept first.  Exact repeats are then dropped on the
+whole row, and sales are counted per (flight, class, price) with a map-side
+reduction, so neither a hot flight nor a hot price meets in one task.  Medians
+come from those counts with a spilling window sort (``operators.median``): a
+charter flight holding a large share of all sales costs one sorted run of its
+distinct prices, not one in-memory map of all rows.
 
 Rule tiers, most specific first:
 
@@ -72,7 +68,10 @@ def flights_with_route(flights: DataFrame, routes: DataFrame) -> DataFrame:
 
 def _history(segments: DataFrame, flights: DataFrame, routes: DataFrame, as_of) -> DataFrame:
     """Sales history with an extra exact decimal ``median_exact`` column."""
-    sold = segments.select("ticket_no", "flight_id", "fare_conditions", "price")
+    past = flights_with_route(past_flights(flights, as_of).select(
+        "flight_id", "route_no", "scheduled_departure", "status"), routes)
+    sold = segments.select("ticket_no", "flight_id", "fare_conditions", "price").join(
+        past.select("flight_id"), "flight_id", "left_semi")
     stats = median_by(
         sold, ["flight_id", "fare_conditions"], "price", out="median_exact",
         distinct_by=["ticket_no"], partial=[],
@@ -80,8 +79,6 @@ def _history(segments: DataFrame, flights: DataFrame, routes: DataFrame, as_of)
                F.max("price").alias("max_price"),
                F.sum(F.col("price") * F.col("_c")).alias("_sum")],
         count_out="tickets_sold")
-    past = flights_with_route(past_flights(flights, as_of).select(
-        "flight_id", "route_no", "scheduled_departure", "status"), routes)
     return (stats.join(past, "flight_id")
                  .select("flight_id", "route_no", "departure_airport", "arrival_airport", "airplane_code",
                          "fare_conditions", "scheduled_departure",

@@ -22,26 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
 from skyloom._shipping import ship_by_value
-from skyloom.operators.broadcast import broadcast_if_small
 from skyloom.operators.frontier import cut, cut_counted
 
 ship_by_value(__name__)
 
-# Largest node list broadcast to pair every source with every target (the output is all pairs).
-MAX_NODES_BROADCAST = 100_000
-
 
 def open_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("tickets") > 0).select("src", "dst", F.col("price").cast(LongType()))
 
 
-def best_routes(edges: DataFrame) -> DataFrame:
-    """(src, dst, price, hops, path) for every reachable ordered pair over open edges (src = dst included)."""
+def best_routes(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """(src, dst, price, hops, path) for every node reachable from ``sources`` over open edges, themselves included."""
     e = cut(open_edges(edges).groupBy("src", "dst").agg(F.min("price").alias("price")))
-    nodes = edges.select(F.col("src").alias("n")).union(edges.select(F.col("dst").alias("n"))).distinct()
-    best = cut(nodes.select(F.col("n").alias("src"), F.col("n").alias("node"),
+    nodes = edges.select("src").union(edges.select("dst")).distinct()
+    best = cut(sources.join(nodes, "src", "left_semi").select("src", F.col("src").alias("node"),
                             F.struct(F.lit(0).cast(LongType()).alias("price"), F.lit(0).alias("hops"),
-                                     F.array(F.col("n")).alias("path")).alias("b")))
+                                     F.array("src").alias("path")).alias("b")))
     frontier = best
     while True:
         cand = (frontier.join(e, frontier["node"] == e["src"])
@@ -60,12 +56,15 @@ def best_routes(edges: DataFrame) -> DataFrame:
             return best.select("src", F.col("node").alias("dst"), "b.price", "b.hops", "b.path")
 
 
-def all_pairs(edges: DataFrame) -> DataFrame:
-    """Every ordered pair of nodes with status, price and path ('unreachable' rows have nulls)."""
-    nodes = edges.select(F.col("src").alias("n")).union(edges.select(F.col("dst").alias("n"))).distinct()
-    targets = broadcast_if_small(nodes.select(F.col("n").alias("dst")), MAX_NODES_BROADCAST)
-    pairs = nodes.select(F.col("n").alias("src")).crossJoin(targets)
-    routes = best_routes(edges)
+def all_pairs(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Status, price and path per (src, dst) of ``pairs``; of every ordered pair of nodes when none are given.
+
+    Pairs without a path, and nodes that the network lacks, are 'unreachable'.
+    """
+    if pairs is None:
+        nodes = edges.select(F.col("src").alias("n")).union(edges.select(F.col("dst").alias("n"))).distinct()
+        pairs = nodes.select(F.col("n").alias("src")).crossJoin(nodes.select(F.col("n").alias("dst")))
+    routes = best_routes(edges, pairs.select("src").distinct())
     empty = F.array().cast(ArrayType(StringType()))
     return (pairs.join(routes, ["src", "dst"], "left")
                  .select("src", "dst",

@@ -86,6 +86,19 @@ def test_exact_repeats_count_once_and_even_counts_interpolate(spark):
     assert row.median_price == 25.0 and row.avg_price == Decimal("25.00") and row.tickets_sold == 4
 
 
+def test_repeated_rows_and_future_sales_do_not_count(spark):
+    flights = spark.createDataFrame([(1, "R", _ts("2025-07-01"), "Arrived"), (2, "R", _ts("2025-12-07"), "Scheduled")],
+                                    "flight_id long, route_no string, scheduled_departure timestamp, status string")
+    routes = spark.createDataFrame([("R", _ts("2025-01-01"), None, "A", "B", "X")],
+                                   "route_no string, valid_from timestamp, valid_to timestamp, "
+                                   "departure_airport string, arrival_airport string, airplane_code string")
+    sold = [("t1", 1, 10), ("t1", 1, 10), ("t1", 1, 10), ("t2", 1, 10), ("t3", 1, 40), ("t4", 2, 90)]
+    segments = spark.createDataFrame([(t, f, "Economy", Decimal(p)) for t, f, p in sold],
+                                     "ticket_no string, flight_id long, fare_conditions string, price decimal(10,2)")
+    rows = pricing.sales_history(segments, flights, routes).collect()
+    assert [(r.flight_id, r.tickets_sold, r.median_price, r.avg_price) for r in rows] == [(1, 3, 10.0, Decimal(20))]
+
+
 def test_departure_on_version_boundary_takes_later_version(spark):
     fl = spark.createDataFrame([Row(flight_id=1, scheduled_departure=_ts("2025-12-01"), route_no="R")])
     rt = spark.createDataFrame([
