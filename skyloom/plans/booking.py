@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType
 
-from skyloom.operators.frontier import cut, cut_counted
+from skyloom.operators.frontier import cut, cut_counted, work_folder
 from skyloom.operators.scan import positions_by_number
 from skyloom.plans import pricing
 from skyloom.plans.travel import sold_counts
@@ -179,12 +179,6 @@ def new_rows(result: DataFrame, requests: DataFrame, prices: DataFrame, as_of=AS
     return {"bookings": bookings, "tickets": tickets, "segments": segments}
 
 
-def booking_batch(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    t = Tables(spark, data_dir)
-    prices = pricing.PricingRun(spark, data_dir, as_of).prices
-    return book(t.service_requests, prices, t.segments, t.tickets, t.bookings)
-
-
 def run_booking(spark: SparkSession, data_dir: str, warehouse: str, as_of=AS_OF) -> DataFrame:
     """Serve the batch, then append the new bookings, tickets and segments under ``warehouse``."""
     t = Tables(spark, data_dir)
@@ -195,3 +189,8 @@ def run_booking(spark: SparkSession, data_dir: str, warehouse: str, as_of=AS_OF)
     for name, df in new_rows(result, t.service_requests, prices, as_of).items():
         df.write.mode("append").parquet(f"{warehouse}/{name}")
     return result
+
+
+def booking_batch(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Serve the batch in a fresh work folder and return its results as stored."""
+    return run_booking(spark, data_dir, work_folder(spark, "booking"), as_of)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from skyloom.operators.frontier import work_folder
 from skyloom.plans.pricing import flights_with_route
 from skyloom.sources.tables import Tables
 
@@ -54,8 +55,13 @@ def free_seats(flights: DataFrame, routes: DataFrame, seats: DataFrame, passes:
 
 def check_in(requests: DataFrame, segments: DataFrame, passes: DataFrame, flights: DataFrame,
              routes: DataFrame, seats: DataFrame, seed: int = 0) -> DataFrame:
-    """request_id, status, reason, seat_no, boarding_no for every check-in request."""
+    """request_id, status, reason, seat_no, boarding_no for every check-in request.
+
+    Only the legs, passes and seats of requested flights are looked at.
+    """
     req = checkin_requests(requests)
+    wanted = req.select("flight_id").distinct()
+    segments, passes, flights = (df.join(wanted, "flight_id", "left_semi") for df in (segments, passes, flights))
     sold = segments.select("ticket_no", "flight_id", "fare_conditions").dropDuplicates(["ticket_no", "flight_id"])
     existing = passes.select("ticket_no", "flight_id").distinct().withColumn("_has_pass", F.lit(True))
     r = (req.join(sold, ["ticket_no", "flight_id"], "left")
@@ -96,11 +102,6 @@ def issued_passes(result: DataFrame, requests: DataFrame) -> DataFrame:
                   .select("ticket_no", "flight_id", "boarding_no", "seat_no"))
 
 
-def check_in_batch(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return check_in(t.service_requests, t.segments, t.boarding_passes, t.flights, t.routes, t.seats, seed)
-
-
 def run_check_in(spark: SparkSession, data_dir: str, warehouse: str, seed: int = 0) -> DataFrame:
     """Serve the batch and append the issued passes to ``warehouse``/boarding_passes."""
     t = Tables(spark, data_dir)
@@ -109,3 +110,8 @@ def run_check_in(spark: SparkSession, data_dir: str, warehouse: str, seed: int =
     result = spark.read.parquet(f"{warehouse}/check_in_results")
     issued_passes(result, t.service_requests).write.mode("append").parquet(f"{warehouse}/boarding_passes")
     return result
+
+
+def check_in_batch(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Serve the batch in a fresh work folder and return its results as stored."""
+    return run_check_in(spark, data_dir, work_folder(spark, "check-in"), seed)

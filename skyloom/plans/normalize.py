@@ -220,9 +220,10 @@ def normalize_people(spark: SparkSession, document_path: str, warehouse: str,
 # ---------------------------------------------------------------- table-level entries
 
 def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The staging tables, loaded into a fresh work folder from a people document written there."""
     work = work_folder(spark, "people")
     export_document(spark, data_dir, f"{work}/document")
-    return staging_tables(read_people_records(spark, f"{work}/document"))
+    return load_staging(spark, f"{work}/document", f"{work}/warehouse")
 
 
 def people_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,19 +298,28 @@ def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_DELETE_IDS = ("P000001", "P000002", "P000003")
 
 
+def delete_stored_people(spark: SparkSession, warehouse: str, ids: DataFrame) -> DataFrame:
+    """Rewrite the four tables of ``warehouse`` without the people ``ids(id)`` and their edges; report row counts.
+
+    What stays is checkpointed before a table is replaced, so a lost executor
+    never needs the rows that are being overwritten.
+    """
+    before = {name: spark.read.parquet(f"{warehouse}/{name}") for name in ("person", "parent_of", "spouse_of",
+                                                                          "sibling_of")}
+    rows_before = {name: df.count() for name, df in before.items()}
+    kept = {name: cut(df) for name, df in delete_people(before, ids).items()}
+    report = []
+    for name, df in kept.items():
+        df.write.mode("overwrite").parquet(f"{warehouse}/{name}")
+        rows_after = df.count()
+        report.append((name, rows_before[name], rows_before[name] - rows_after, rows_after))
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_removed long, rows_after long")
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, ids=DEFAULT_DELETE_IDS) -> DataFrame:
-    """Remove people and every edge touching them; rewrite the four tables; report counts."""
+    """Normalize the people into a fresh work folder, then remove ``ids`` from its tables."""
     work = work_folder(spark, "people")
     export_document(spark, data_dir, f"{work}/document")
     normalize_people(spark, f"{work}/document", f"{work}/warehouse")
-    before = {n: spark.read.parquet(f"{work}/warehouse/{n}") for n in ("person", "parent_of", "spouse_of",
-                                                                      "sibling_of")}
-    id_df = spark.createDataFrame([(i,) for i in ids], StringType()).toDF("id")
-    after = delete_people(before, id_df)
-    rows = []
-    for name, df in after.items():
-        df.write.mode("overwrite").parquet(f"{work}/after/{name}")
-        n_before = before[name].count()
-        n_after = spark.read.parquet(f"{work}/after/{name}").count()
-        rows.append((name, n_before, n_before - n_after, n_after))
-    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_removed long, rows_after long")
+    return delete_stored_people(spark, f"{work}/warehouse",
+                                spark.createDataFrame([(i,) for i in ids], "id string"))

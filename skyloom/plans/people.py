@@ -32,8 +32,9 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 from skyloom._shipping import ship_by_value
 from skyloom.functions import name_key
 from skyloom.operators.components import components_by_shared_keys
-from skyloom.operators.frontier import cut, cut_counted
-from skyloom.sources.fragments import REF_KINDS, parse_fragments, well_formed
+from skyloom.operators.frontier import cut, cut_counted, work_folder
+from skyloom.sources.fragments import REF_KINDS, malformed, parse_fragments, well_formed
+from skyloom.sources.people_xml import write_people
 from skyloom.sources.tables import Tables
 
 ship_by_value(__name__)
@@ -265,8 +266,24 @@ def resolved_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Consolidation(Tables(spark, data_dir).person_fragments).relations()
 
 
+def consolidate_records(fragments: DataFrame, warehouse: str) -> DataFrame:
+    """The whole job: quarantine, merge, report what was lost, validate, write the people document.
+
+    Writes ``quarantine``, ``rejects``, ``violations`` and ``people_document``
+    under ``warehouse`` and returns the document's rows.
+    """
+    job = Consolidation(fragments)
+    rows = cut(job.document_rows())
+    malformed(job.parsed).write.mode("overwrite").parquet(f"{warehouse}/quarantine")
+    job.rejects().write.mode("overwrite").parquet(f"{warehouse}/rejects")
+    validate_document(rows).write.mode("overwrite").parquet(f"{warehouse}/violations")
+    write_people(rows, f"{warehouse}/people_document")
+    return rows
+
+
 def record_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Consolidation(Tables(spark, data_dir).person_fragments).document_rows()
+    """Consolidate the fragments into a fresh work folder and return the document's rows."""
+    return consolidate_records(Tables(spark, data_dir).person_fragments, work_folder(spark, "consolidation"))
 
 
 def consolidation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +295,7 @@ def declared_relative_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_people_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_document(record_consolidation(spark, data_dir))
+    return validate_document(Consolidation(Tables(spark, data_dir).person_fragments).document_rows())
 
 
 def attribute_profile(fragments: DataFrame, k: int = 10) -> DataFrame:
@@ -303,5 +320,4 @@ def profile_paths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def fragment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fragments that are not well-formed XML: frag_id, source_file, reason."""
-    from skyloom.sources.fragments import malformed
     return malformed(parse_fragments(Tables(spark, data_dir).person_fragments))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
 from skyloom.functions import instant_lit, money, percent
-from skyloom.operators.frontier import cut
+from skyloom.operators.frontier import cut, work_folder
 from skyloom.operators.median import approx_median_by, median_by
 from skyloom.operators.validity import join_valid_version
 from skyloom.sources.tables import Tables, path_exists
@@ -288,15 +288,13 @@ class PricingRun:
     History feeds all three tiers; it is materialised once as a reliable
     checkpoint (one row per past flight and class, far smaller than the
     segments it summarises), so the tiers do not each re-aggregate the
-    segments.  ``persist=True`` also caches it for repeated use in one session.
+    segments.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF, persist: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of=AS_OF):
         t = Tables(spark, data_dir)
         self.as_of = as_of
         self.history_full = cut(_history(t.segments, t.flights, t.routes, as_of))
-        if persist:
-            self.history_full = self.history_full.persist()
         self.history = self.history_full.drop("median_exact")
         self.capacity = class_capacity(t.seats)
         self.rules = derive_rules(self.history_full, as_of)
@@ -313,7 +311,7 @@ def refresh_price_list(spark: SparkSession, data_dir: str, warehouse_dir: str, a
     duplicates).  Returns the audit reports as collected rows; each report is
     an aggregate of at most a few rows.
     """
-    run = PricingRun(spark, data_dir, as_of, persist=True)
+    run = PricingRun(spark, data_dir, as_of)
     base = warehouse_dir.rstrip("/")
     run.history.write.mode("overwrite").parquet(f"{base}/flight_sales_history")
     run.capacity.write.mode("overwrite").parquet(f"{base}/class_capacity")
@@ -323,12 +321,12 @@ def refresh_price_list(spark: SparkSession, data_dir: str, warehouse_dir: str, a
     if not already:
         run.rules.write.mode("append").parquet(rules_path)
     rules = spark.read.parquet(rules_path).where(F.col("created_at") == instant_lit(as_of))
-    upcoming = upcoming_fares(Tables(spark, data_dir).flights, Tables(spark, data_dir).routes,
-                              Tables(spark, data_dir).seats, rules, as_of)
-    upcoming.write.mode("overwrite").parquet(f"{base}/upcoming_prices")
+    t = Tables(spark, data_dir)
+    upcoming_fares(t.flights, t.routes, t.seats, rules, as_of).write.mode("overwrite").parquet(f"{base}/upcoming_prices")
     upcoming = spark.read.parquet(f"{base}/upcoming_prices")
     prices = published_prices(upcoming)
     order_price_list(prices).write.mode("overwrite").parquet(f"{base}/price_list")
+    prices = spark.read.parquet(f"{base}/price_list")
     reports = {
         "rule_counts": rule_counts(rules).orderBy("priority").collect(),
         "class_coverage": class_coverage(upcoming).collect(),
@@ -336,7 +334,6 @@ def refresh_price_list(spark: SparkSession, data_dir: str, warehouse_dir: str, a
         "rule_usage_share": rule_usage_share(upcoming).orderBy("rule_priority").collect(),
         "class_price_stats": class_price_stats(prices).orderBy("fare_conditions").collect(),
     }
-    run.history_full.unpersist()
     for name, rows in reports.items():
         print(name)
         for r in rows:
@@ -364,8 +361,10 @@ def upcoming_fare_grid(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataF
 
 
 def price_list_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """The published price list, ordered by departure, flight and class."""
-    return order_price_list(PricingRun(spark, data_dir, as_of).prices)
+    """Run the whole fare job in a fresh work folder and return the stored price list in its published order."""
+    work = work_folder(spark, "fares")
+    refresh_price_list(spark, data_dir, work, as_of)
+    return order_price_list(spark.read.parquet(f"{work}/price_list"))
 
 
 def published_price_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

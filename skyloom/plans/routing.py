@@ -70,7 +70,8 @@ def all_pairs(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
                  .select("src", "dst",
                          F.when(F.col("price").isNull(), F.lit("unreachable")).otherwise(F.lit("ok")).alias("status"),
                          F.col("price").cast(LongType()).alias("price"),
-                         F.when(F.col("src") == F.col("dst"), empty).otherwise(F.col("path")).alias("path")))
+                         F.when((F.col("src") == F.col("dst")) & F.col("price").isNotNull(), empty)
+                          .otherwise(F.col("path")).alias("path")))
 
 
 # ---------------------------------------------------------------- serial path booking
@@ -288,7 +289,8 @@ def serve_route_requests(edges: DataFrame, requests: DataFrame,
                            .otherwise(F.coalesce(F.col("status"), F.lit("rejected"))).alias("status"),
                           F.when(F.col("src") == F.col("dst"), F.lit(0).cast(LongType()))
                            .otherwise(F.col("price")).alias("price"),
-                          F.when(F.col("src") == F.col("dst"), empty).otherwise(F.col("path")).alias("path")))
+                          F.when((F.col("src") == F.col("dst")) & F.col("price").isNotNull(), empty)
+                          .otherwise(F.col("path")).alias("path")))
     return served
 
 
