@@ -59,6 +59,14 @@ def test_ferry_network(spark):
     assert got == serial_best(FERRIES)
 
 
+def test_only_requested_pairs_are_answered(spark):
+    pairs = [("Ash", "Cedar"), ("Elm", "Ash"), ("Nowhere", "Nowhere")]
+    df = routing.all_pairs(spark.createDataFrame(FERRIES, SCHEMA), spark.createDataFrame(pairs, "src string, dst string"))
+    got = {(r.src, r.dst): (r.status, r.price, r.path) for r in df.collect()}
+    lost = ("unreachable", None, None)
+    assert got == {pairs[0]: ("ok", 11, ["Ash", "Birch", "Cedar"]), pairs[1]: lost, pairs[2]: lost}
+
+
 def test_random_networks_with_ties(spark):
     rng = random.Random(3)
     for _ in range(3):
