@@ -24,9 +24,11 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}"
 SURE = ("assign", "access", "hex")
 
-IDENTIFIER = r"""(?i)\b(?:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
+IDENTIFIER = r"""(?i)(?<![a-z0-9])(?:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"""[a-z][a-z0-9+]{1,15}://[^\x00-\x20"'<>]{4,}"""
-RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_=-]{20,}"
+# A value may follow an assignment sign directly; in it, such signs are padding at the end.  A name before one is no value.
+RANDOM = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{20,}+"
+          r"""(?:=++(?!["']?[A-Za-z0-9+/_-])|(?!=))""")
 REACH = 400
 MASK = "<secret>"
 
