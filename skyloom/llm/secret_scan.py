@@ -5,8 +5,8 @@ reported only when an access identifier and an endpoint stand near it, as the
 three together make a usable credential.
 
 The parts are joined on intervals.  A text is divided into cells as wide as the
-reach of a credential; a weak candidate looks into its own cell and the two
-beside it.  Parts do not overlap, so a cell holds few of them however long the
+reach of a credential; a part stands in every cell that it touches, and a weak
+candidate looks into its own cells and the two beside them.  Parts do not overlap, so a cell holds few of them however long the
 text is or however many secrets it has.
 """
 
@@ -66,7 +66,8 @@ def _confirmed(rows: DataFrame) -> DataFrame:
     """Weak candidates with an identifier and an endpoint within reach, gathered by row."""
     def by_cell(spans: Column) -> DataFrame:
         part = rows.select("doc_id", "key", F.explode(spans).alias("p"))
-        return part.select("doc_id", "key", F.floor(F.col("p.start") / REACH).alias("cell"),
+        cells = F.sequence(F.floor(F.col("p.start") / REACH), F.floor(F.col("p.end") / REACH))
+        return part.select("doc_id", "key", F.explode(cells).alias("cell"),
                            F.col("p.start").alias("from"), F.col("p.end").alias("to"))
 
     covered = F.flatten(F.array(*SURE))
