@@ -1,8 +1,8 @@
 """Secrets in texts: sure patterns, and weak ones that other parts of a credential confirm.
 
 An isolated random-looking string is weak evidence: it may be a checksum.  It is
-reported only when an access identifier and an endpoint stand near it, as the
-three together make a usable credential.
+reported only when the rest of a usable credential stands near it: an access
+id, which is enough by itself, or the name of a user and an endpoint.
 
 The parts are joined on intervals.  A text is divided into cells as wide as the
 reach of a credential; a part stands in every cell that it touches, and a weak
@@ -63,7 +63,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 
 def _confirmed(rows: DataFrame) -> DataFrame:
-    """Weak candidates with an identifier and an endpoint within reach, gathered by row."""
+    """Weak candidates with an access id, or a name and an endpoint, within reach, gathered by row."""
     def by_cell(spans: Column) -> DataFrame:
         part = rows.select("doc_id", "key", F.explode(spans).alias("p"))
         cells = F.sequence(F.floor(F.col("p.start") / REACH), F.floor(F.col("p.end") / REACH))
@@ -74,11 +74,15 @@ def _confirmed(rows: DataFrame) -> DataFrame:
     free = F.filter("weak", lambda w: ~F.exists(covered, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
     weak = rows.select("doc_id", "key", F.explode(F.array_distinct(free)).alias("span")).distinct()
     home = F.floor(F.col("span.start") / REACH)
-    for part in (by_cell(F.concat("names", "access")), by_cell(F.col("endpoints"))):
+
+    def beside(weak: DataFrame, part: DataFrame) -> DataFrame:
         near = weak.withColumn("cell", F.explode(F.sequence(home - 1, F.floor(F.col("span.end") / REACH) + 1)))
         within = ((part["from"] - F.col("span.end") <= REACH) & (F.col("span.start") - part["to"] <= REACH))
         same = [near[c] == part[c] for c in ("doc_id", "key", "cell")]
-        weak = near.join(part, [*same, within], "left_semi").drop("cell").distinct()
+        return near.join(part, [*same, within], "left_semi").drop("cell").distinct()
+
+    named = beside(beside(weak, by_cell(F.col("names"))), by_cell(F.col("endpoints")))
+    weak = beside(weak, by_cell(F.col("access"))).unionByName(named).distinct()
     return weak.groupBy("doc_id", "key").agg(F.array_sort(F.collect_list("span")).alias("linked"))
 
 
