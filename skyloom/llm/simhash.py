@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom._shipping import ship_by_value
+from skyloom.llm.spans import row_key
 from skyloom.operators.components import connected_components
 from skyloom.operators.frontier import cut, cut_counted
 from skyloom.sources.tables import read_table
@@ -183,6 +184,17 @@ def _merged(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _rooted(prints: DataFrame, first: Column, max_bits: int = MAX_BITS, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """(fp, _first, _root) for every distinct fingerprint of ``prints``.
+
+    ``_first`` is the aggregate ``first`` over its rows; ``_root`` is a
+    fingerprint that stands for all those near it.
+    """
+    firsts = cut(prints.groupBy("fp").agg(first.alias("_first")))
+    found = connected_components(near_links(firsts.select("fp"), max_bits, group_limit), "a", "b", "fp", "_root")
+    return firsts.join(found, "fp", "left").withColumn("_root", F.coalesce("_root", "fp"))
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                           group_limit: int = GROUP_LIMIT) -> DataFrame:
     """(doc_id, fp, component_id) for every row of ``docs(doc_id, text)``.
@@ -192,9 +204,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits:
     without an id keeps its fingerprint and takes its group's component.
     """
     prints = cut(docs.select("doc_id", simhash(docs["text"], size).alias("fp")))
-    first = cut(prints.groupBy("fp").agg(F.min("doc_id").alias("_first")))
-    found = connected_components(near_links(first.select("fp"), max_bits, group_limit), "a", "b", "fp", "_root")
-    rooted = first.join(found, "fp", "left").withColumn("_root", F.coalesce("_root", "fp"))
+    rooted = _rooted(prints, F.min("doc_id"), max_bits, group_limit)
     lowest = rooted.groupBy("_root").agg(F.min("_first").alias("component_id"))
     return (prints.join(rooted.join(lowest, "_root").select("fp", "component_id"), "fp")
                   .select("doc_id", "fp", "component_id"))
@@ -207,6 +217,17 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id; repeats of its row go as well."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
+    """One row of each near-duplicate group: the one with the smallest id; repeats of that row go as well.
+
+    Rows are told apart by id and text, so different texts under one id are
+    judged each by itself.  A row without an id is kept when no row of its group
+    has one.
+    """
+    key = row_key(F.coalesce("text", F.lit("")))
+    prints = docs.select("doc_id", key.alias("_key"), simhash(docs["text"]).alias("fp"))
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key"))
+    kept = (_rooted(prints, lowest).groupBy("_root").agg(F.min("_first").alias("row"))
+            .select(F.col("row.doc_id").alias("_kept_id"), F.col("row._key").alias("_kept_key")))
+    same = F.col("_key").eqNullSafe(F.col("_kept_key")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
+    return (docs.withColumn("_key", key).join(kept, same, "left_semi")
+                .dropDuplicates(["doc_id", "_key"]).select(docs.columns))
