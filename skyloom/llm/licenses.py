@@ -4,8 +4,10 @@ Every run of three words of a text is joined to the places where license
 templates have the same run.  A copy of a template lines up: all its runs have
 the same distance between their place in the text and in the template, so votes
 are counted by that distance (the diagonal).  Neighbouring diagonals belong to
-one copy with a few words added or left out.  A copy counts when enough of the
-template's runs voted for it.
+one copy with a few words added or left out.  A changed word spoils every run
+that holds it, so each vote also compares the words around its run.  A copy
+counts when enough of the template's words are found in it, and gives way to a
+template that fits the same place better.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from skyloom.llm.spans import row_key
 from skyloom.sources.tables import read_table
 
 RUN = 3
+AROUND = (*range(-RUN, 0), *range(RUN, 2 * RUN))
 NEIGHBOURS = 2
 COVERAGE = 0.8
 
@@ -47,43 +50,54 @@ def words(text: Column) -> Column:
 
 
 def runs(found: Column) -> Column:
-    """All runs of ``RUN`` consecutive words with their places."""
+    """All runs of ``RUN`` consecutive words with their places and the ``RUN`` words on either side."""
     places = F.when(F.size(found) >= RUN, F.sequence(F.lit(0), F.size(found) - RUN)).otherwise(F.array().cast("array<int>"))
     return F.transform(places, lambda i: F.struct(
-        i.alias("at"), F.concat_ws(" ", *(F.get(found, i + k) for k in range(RUN))).alias("run")))
+        i.alias("at"), F.concat_ws(" ", *(F.get(found, i + k) for k in range(RUN))).alias("run"),
+        F.array(*(F.get(found, i + k) for k in AROUND)).alias("around")))
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    """(template, label, sure, size, at, run): one row for each run of each template."""
+    """(template, label, sure, size, at, run, around): one row for each run of each template of ``size`` words."""
     listed = [F.struct(F.lit(text).alias("template"), F.lit(label).alias("label"), F.lit(sure).alias("sure"))
               for sure, texts in ((True, PHRASES), (False, NOTICES)) for text, label in texts.items()]
     rows = spark.range(1).select(F.explode(F.array(*listed)).alias("t")).select("t.*", runs(words(F.col("t.template")))
                                                                               .alias("runs"))
-    return rows.select("template", "label", "sure", F.size("runs").alias("size"), F.inline("runs"))
+    return rows.select("template", "label", "sure", (F.size("runs") + RUN - 1).alias("size"), F.inline("runs"))
 
 
 def license_places(docs: DataFrame) -> DataFrame:
     """(doc_id, key, label, sure, start, coverage) of every template copy in ``docs(doc_id, text)``.
 
-    ``start`` is the word of the text where the copy begins.  Sure phrases need
-    all their runs on one diagonal.
+    ``start`` is the word of the text where the copy begins and ``coverage`` the
+    share of the template's words in it.  Sure phrases need all their words on
+    one diagonal.
     """
     found = docs.select("doc_id", row_key(F.coalesce("text", F.lit(""))).alias("key"), words(F.col("text")).alias("w"))
     rolled = found.select("doc_id", "key", F.inline(runs(F.col("w"))))
-    rolled = rolled.select("doc_id", "key", F.xxhash64("run").alias("hash"), "run", F.col("at").alias("place"))
-    known = templates(docs.sparkSession).withColumn("hash", F.xxhash64("run")).withColumnRenamed("run", "known_run")
+    rolled = rolled.select("doc_id", "key", F.xxhash64("run").alias("hash"), "run", "around",
+                           F.col("at").alias("place"))
+    known = templates(docs.sparkSession).withColumn("hash", F.xxhash64("run")).withColumnsRenamed(
+        {"run": "known_run", "around": "known_around"})
     # the templates above are all there are, so this table has a fixed size
     votes = rolled.join(F.broadcast(known), "hash").where("run = known_run").withColumn("diagonal", F.expr("place - at"))
     same = ["doc_id", "key", "template", "label", "sure", "size"]
-    lines = votes.groupBy(*same, "diagonal").agg(F.countDistinct("at").alias("votes"))
+    agreeing = [F.when(F.get("around", F.lit(i)) == F.get("known_around", F.lit(i)), F.col("at") + k)
+                for i, k in enumerate(AROUND)]
+    matched = F.array_compact(F.array(*(F.col("at") + k for k in range(RUN)), *agreeing))
+    lines = (votes.select(*same, "diagonal", F.explode(matched).alias("word")).groupBy(*same, "diagonal")
+                  .agg(F.collect_set("word").alias("matched")))
     order = Window.partitionBy(*same).orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > F.when(F.col("sure"), 0)
                        .otherwise(NEIGHBOURS), F.lit(True))
     lines = lines.withColumn("copy", F.sum(apart.cast("int")).over(order))
-    copies = lines.groupBy(*same, "copy").agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"))
-    coverage = F.least(F.lit(1.0), F.col("votes") / F.col("size"))
-    return (copies.withColumn("coverage", coverage)
-                  .where(F.col("coverage") >= F.when(F.col("sure"), 1.0).otherwise(COVERAGE))
+    copies = lines.groupBy(*same, "copy").agg(
+        F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("matched"))
+    copies = (copies.withColumn("coverage", F.col("matched") / F.col("size"))
+                    .where(F.col("coverage") >= F.when(F.col("sure"), 1.0).otherwise(COVERAGE)))
+    rivals = Window.partitionBy("doc_id", "key", "sure").orderBy("start").rangeBetween(-2 * NEIGHBOURS, 2 * NEIGHBOURS)
+    fit = F.struct("matched", "coverage")
+    return (copies.withColumn("best", F.max(fit).over(rivals)).where(F.col("sure") | (fit == F.col("best")))
                   .select("doc_id", "key", "label", "sure", "start", "coverage"))
 
 
