@@ -22,8 +22,8 @@ EXACT_SEEDS = 4
 WORD = (1 << 32) - 1
 COUNTER = (1 << 21) - 1
 ONE_EACH = 1 | 1 << 21 | 1 << 42
-# A phrase ends with its line, or with a word whose last letter is in the later third of the alphabet.
-PHRASE_END = r"\n|(?<=[R-Zr-z][^\w\s]{0,3})\s"
+# Characters of scripts written without spaces, or a long piece without any: such a line is taken by characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]|\S{40}"
 ROWS_PER_RANGE = 2_000
 MAX_RANGES = 100_000
 
@@ -34,7 +34,7 @@ def fingerprint(text: Column) -> Column:
     exact = F.aggregate(
         F.split(text, "\n"), F.array(*[F.lit(0).cast("long")] * (2 * EXACT_SEEDS)),
         lambda total, paragraph: F.zip_with(total, _wide(paragraph), lambda a, b: (a + b).bitwiseAND(F.lit(WORD))))
-    hashes = F.transform(F.split(text, PHRASE_END), lambda phrase: F.xxhash64(phrase))
+    hashes = _phrases(text)
     counted = F.aggregate(
         hashes, F.struct(*(F.lit(0).cast("long").alias(f"b{i}") for i in range(21))),
         lambda total, h: F.struct(*((total[f"b{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(ONE_EACH)))
@@ -43,6 +43,14 @@ def fingerprint(text: Column) -> Column:
     return F.struct(exact.alias("exact"), counted.alias("bits"), F.size(hashes).cast("long").alias("phrases"))
 
 
+def _phrases(text: Column) -> Column:
+    """Hashes of the phrases: at every word of a line, the word and the one after it."""
+    lines = F.transform(F.split(text, "\n"), lambda line: F.split(
+        line, F.when(F.regexp_like(line, F.lit(UNSPACED)), "").otherwise(r"\s+")))
+    return F.flatten(F.transform(lines, lambda words: F.zip_with(
+        words, F.slice(words, F.lit(2), F.size(words)), lambda word, after: F.xxhash64(word, after))))
+
+
 def _wide(paragraph: Column) -> Column:
     hashes = [F.xxhash64(paragraph, F.lit(seed)) for seed in range(EXACT_SEEDS)]
     return F.array(*(part for h in hashes for part in (h.bitwiseAND(F.lit(WORD)), F.shiftrightunsigned(h, 32))))
