@@ -16,16 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyloom.llm.spans import let
 from skyloom.sources.tables import read_table
 
 EXACT_SEEDS = 4
 WORD = (1 << 32) - 1
 COUNTER = (1 << 21) - 1
 ONE_EACH = 1 | 1 << 21 | 1 << 42
-# Characters of scripts written without spaces, or a long piece without any: such a line is taken by characters.
-UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]|\S{40}"
-ROWS_PER_RANGE = 2_000
-MAX_RANGES = 100_000
+# Characters of scripts written without spaces count as words of their own, and overlong words are cut.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+WORDS = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,20}}+"
+RANGES_PER_PARTITION = 8
+IDS_PER_RANGE = 100
 
 
 def fingerprint(text: Column) -> Column:
@@ -45,8 +47,7 @@ def fingerprint(text: Column) -> Column:
 
 def _phrases(text: Column) -> Column:
     """Hashes of the phrases: at every word of a line, the word and the one after it."""
-    lines = F.transform(F.split(text, "\n"), lambda line: F.split(
-        line, F.when(F.regexp_like(line, F.lit(UNSPACED)), "").otherwise(r"\s+")))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORDS), F.lit(0)))
     return F.flatten(F.transform(lines, lambda words: F.zip_with(
         words, F.slice(words, F.lit(2), F.size(words)), lambda word, after: F.xxhash64(word, after))))
 
@@ -90,21 +91,31 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a["exact"] == b["exact"], 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), angle)))
 
 
+def _range_of(place: Column, bounds: list[int]) -> Column:
+    """How many of the ascending bounds are at most ``place``, by bisection."""
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+    return let(F.lit(bounds).cast("array<bigint>"), lambda known: F.aggregate(
+        F.lit(steps).cast("array<int>"), F.lit(0), lambda low, step: F.when(
+            F.coalesce(F.get(known, low + step - 1) <= place, F.lit(False)), low + step).otherwise(low)))
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add struct ``next`` with ``columns`` of the following row in descending doc_id order (after the last: the first).
 
     Rows are ordered within ranges of doc_id; each range also gets a copy of the
-    row that follows it.  Equal ids follow in the order of their text and rows
-    without an id come last.  There are at most ``MAX_RANGES`` ranges, which
-    bounds the broadcast list of their first rows.
+    row that follows it.  A sample of the ids sets the bounds, so that ranges hold
+    similar numbers of rows whatever the ids are.  Equal ids follow in the order of
+    their text and rows without an id come last.
     """
-    seen = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")).first()
-    low, high = seen["low"] or 0, seen["high"] or 0
-    ranges = max(1, min(MAX_RANGES, seen["n"] // ROWS_PER_RANGE))
-    width = (high - low + 2) // ranges + 1
-    place = F.coalesce(F.col("doc_id"), F.lit(low - 1))
-    rows = docs.withColumn("_place", place).withColumn("_range", F.expr(f"(_place - {low - 1}L) div {width}L"))
-    heads = (docs.select(place.alias("_place")).groupBy(F.expr(f"(_place - {low - 1}L) div {width}L").alias("_range"))
+    spark = docs.sparkSession
+    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull())
+    ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, ranges * IDS_PER_RANGE / max(1, ids.count()))
+    seen = sorted(r["doc_id"] for r in ids.sample(share, seed=1).collect())
+    bounds = sorted(set(seen[::max(1, len(seen) // ranges)]))
+    place = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
+    rows = docs.withColumn("_place", place).withColumn("_range", _range_of(F.col("_place"), bounds))
+    heads = (docs.select(place.alias("_place")).groupBy(_range_of(F.col("_place"), bounds).alias("_range"))
                  .agg(F.max("_place").alias("_place")))
     # one row for each range reaches this window
     following = Window.orderBy("_range")

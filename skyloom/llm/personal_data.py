@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.llm.spans import labelled, listed, matches
+from skyloom.llm.spans import chunks, labelled, let, listed, matches, piece, row_key, uncovered
 from skyloom.operators.frontier import cut
 from skyloom.sources.tables import read_table
 
@@ -62,7 +62,8 @@ def sure_spans(text: Column) -> dict[str, Column]:
 
 def _candidates(rows: DataFrame) -> DataFrame:
     """Votes and features of every strict and loose span, one row each."""
-    spans = rows.select("row", F.explode(F.concat("sure", "loose")).alias("c")).select("row", "c.*")
+    spans = rows.select("row", F.explode(F.concat("sure", "loose")).alias("c")).distinct().select("row", "c.*")
+    spans = uncovered(spans, F.col("kind") != "other")
     said = F.regexp_replace("value", "[^0-9]", "")
     speaks_for, speaks_against = F.regexp_like("before", F.lit(FOR)), F.regexp_like("before", F.lit(AGAINST))
     vote = {
@@ -139,17 +140,16 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", "_text", *(c.alias(k) for k, c in sure_spans(F.col("_text")).items()),
                        matches(F.col("_text"), LOOSE).alias("_loose"))
 
-    def shown(spans: Column, kind: str) -> Column:
+    def shown(spans: Column, kind: str, chunked: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(
             s["start"], s["end"], F.lit(kind).alias("kind"), s["value"],
-            F.substring(F.col("_text"), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1,
-                        F.least(s["start"], F.lit(CONTEXT))).alias("before")))
-
-    taken = F.concat(*SURE)
-    free = F.filter("_loose", lambda c: ~F.exists(taken, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    rows = cut(rows.select(F.struct("doc_id", F.xxhash64("_text").alias("key")).alias("row"),
-                           *(labelled(F.col(k), k, i).alias(k) for i, k in enumerate(SURE)),
-                           F.concat(*(shown(F.col(k), k) for k in SURE)).alias("sure"), shown(free, "other").alias("loose")))
+            piece(chunked, F.greatest(s["start"] - CONTEXT, F.lit(0)), s["start"]).alias("before")))
+
+    shown_all = let(chunks(F.col("_text")), lambda c: F.struct(
+        F.concat(*(shown(F.col(k), k, c) for k in SURE)).alias("sure"), shown(F.col("_loose"), "other", c).alias("loose")))
+    rows = cut(rows.withColumn("_shown", shown_all)
+                   .select(F.struct("doc_id", row_key(F.col("_text")).alias("key")).alias("row"),
+                           *(labelled(F.col(k), k, i).alias(k) for i, k in enumerate(SURE)), "_shown.*"))
     spans = _candidates(rows)
     chosen = spans.where(F.col("kind") == "other").where(_classifier(spans) >= LIKELY)
     found = chosen.groupBy("row").agg(F.array_sort(F.collect_set(

@@ -54,12 +54,12 @@ def encoder(tokenizer_json: str, known: dict[str, bytes]) -> Callable[[list[str]
     end between other characters, and at a comma or full stop after a letter or
     digit.  Texts are cut there and each distinct word is encoded once;
     ``known`` keeps the first ones seen, which are the frequent ones.  Texts
-    with other white space or punctuation in a row, and all texts of other kinds
-    of vocabularies, are encoded whole.
+    with other white space, punctuation in a row or one of the vocabulary's
+    special tokens, and all texts of other kinds of vocabularies, are encoded whole.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     kind = json.loads(tokenizer_json)
+    special = [token["content"] for token in kind.get("added_tokens") or []]
     pre = kind.get("pre_tokenizer") or {}
     by_words = (pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True)
                 and kind.get("normalizer") is None)
@@ -71,7 +71,7 @@ def encoder(tokenizer_json: str, known: dict[str, bytes]) -> Callable[[list[str]
     def encode(texts: list[str]) -> list[bytes]:
         out, split = [b""] * len(texts), {}
         for i, text in enumerate(texts):
-            if by_words and _even(text):
+            if by_words and _even(text) and not any(token in text for token in special):
                 split[i] = (text.replace(" ", "\0 ").replace("\n", "\0\n").replace(",", "\0,").replace(".", "\0.")
                                 .split("\0"))
         seen = set(chain.from_iterable(split.values()))
