@@ -10,13 +10,17 @@ more than one hour after the scheduled arrival (no upper bound); no airport
 repeats.  A path ending at a destination airport qualifies; legs are added
 while connections < max_connections (null means 5).
 
-The search is a level-by-level frontier of distributed joins, one level per
-leg, with two prunings that keep the answer exact:
-
-* a path is extended only if its airport can still reach a destination airport
-  in the legs left (hop distances from a reverse walk over the airport graph);
-* a request retires once the finished levels give it ``limit`` results,
-  because paths with fewer connections always rank first.
+Requests that ask for the same airports, day and class are searched once.  The
+search goes level by level, one leg at a time, and drops paths that cannot be in
+the answer:
+
+* what ends at a destination is found first; a search retires once its levels
+  give ``limit`` results, because paths with fewer connections always rank first;
+* a path goes on only if it arrives before the last departure that can still lead
+  to a destination in the legs left (``_onward``, from a small table of airport
+  pairs);
+* paths that have visited the same airports and end with the same flight can go
+  on in the same ways, so only the cheapest ``limit`` of them are kept.
 
 Each level is checkpointed.  Per request, the first ``limit`` results by
 connections, total price and flight list are returned.
@@ -24,7 +28,9 @@ connections, total price and flight list are returned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
@@ -36,6 +42,7 @@ from skyloom.sources.tables import Tables
 DEFAULT_MAX_CONNECTIONS = 5
 DEFAULT_LIMIT = 50
 LAYOVER_HOURS = 1
+DAY_SECONDS = 86_400
 
 
 def search_requests(requests: DataFrame) -> DataFrame:
@@ -62,91 +69,122 @@ def legs_for_search(offers: DataFrame, flights: DataFrame) -> DataFrame:
         "scheduled_departure", "scheduled_arrival", "recommended_price")
 
 
-def _distances(req: DataFrame, dest: DataFrame, legs: DataFrame, max_hops: int) -> DataFrame:
-    """(request_id, airport, hops) = fewest legs from the airport to a destination of the request."""
-    graph = legs.select(F.col("booking_class").alias("_gcls"), F.col("departure_airport").alias("_from"),
-                        F.col("arrival_airport").alias("_to")).distinct()
-    graph = cut(graph)
-    cls = req.select("request_id", "booking_class")
-    dist = cut(dest.select("request_id", F.col("dest").alias("airport"), F.lit(0).alias("hops")))
-    frontier = dist
-    for h in range(1, max_hops + 1):
-        step = (frontier.join(cls, "request_id")
-                        .join(graph, (F.col("_to") == F.col("airport")) & (F.col("_gcls") == F.col("booking_class")))
-                        .select("request_id", F.col("_from").alias("airport")).distinct()
-                        .join(dist.select("request_id", "airport"), ["request_id", "airport"], "left_anti"))
-        step, found = cut_counted(step.withColumn("hops", F.lit(h)))
-        if found == 0:
-            break
-        dist = cut(dist.unionByName(step))
-        frontier = step
-    return dist
+def _searches(req: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct searches with the widest limits asked for, and (request_id, search, max_conn, lim) of every request."""
+    for point, out in (("from_point", "origins"), ("to_point", "dests")):
+        named = resolve_points(req, airports, point, "_airport")
+        req = req.join(named.groupBy("request_id").agg(F.array_sort(F.collect_set("_airport")).alias(out)), "request_id")
+    asked = cut(req.withColumn("max_conn", F.greatest("max_conn", F.lit(0))))
+    key = ["origins", "dests", "departure_date", "booking_class"]
+    searches = asked.groupBy(*key).agg(F.min("request_id").alias("search"), F.max("max_conn").alias("max_conn"),
+                                       F.max("lim").alias("lim"))
+    goal = Window.partitionBy("dests", "booking_class")
+    searches = cut(searches.withColumn("goal", F.min("search").over(goal)))
+    return searches, asked.join(searches.select(*key, "search"), key).select("request_id", "search", "max_conn", "lim")
+
+
+def _onward(searches: DataFrame, legs: DataFrame, most: int) -> tuple[DataFrame, int]:
+    """(goal, at, left, until): who leaves ``at`` after ``until`` cannot reach the goal in ``left`` more legs.
+
+    Waiting times are left out, so ``until`` may be late but never early.  Also
+    returns the number of legs from which more make no difference.
+    """
+    pairs = cut(legs.groupBy("booking_class", F.col("departure_airport").alias("at"),
+                             F.col("arrival_airport").alias("to")).agg(F.max("scheduled_departure").alias("last")))
+    goals = searches.select("goal", "booking_class", "dests").distinct()
+    last = (goals.select("goal", "booking_class", F.explode("dests").alias("to")).join(pairs, ["booking_class", "to"])
+                 .groupBy("goal", "booking_class", "at").agg(F.max("last").alias("until")))
+    found, before, left = None, None, 0
+    while left < most:
+        left += 1
+        seen = Observation()
+        last = cut(last.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.unix_micros("until").cast("decimal(38,0)"))
+                                .alias("sum")))
+        if (seen.get["n"], seen.get["sum"]) == before:
+            return found, left - 1
+        before = seen.get["n"], seen.get["sum"]
+        step = last.select("goal", "at", F.lit(left).alias("left"), "until")
+        found = step if found is None else found.unionByName(step)
+        further = (last.withColumnRenamed("at", "to").join(pairs, ["booking_class", "to"])
+                       .select("goal", "booking_class", "at", F.least("until", "last").alias("until")))
+        last = last.unionByName(further).groupBy("goal", "booking_class", "at").agg(F.max("until").alias("until"))
+    return found, left
+
+
+def _first_legs(searches: DataFrame, legs: DataFrame, tz: str) -> DataFrame:
+    """Paths of one leg: every leg from an origin within the day asked for."""
+    start = day_start(F.col("departure_date"), tz)
+    day = F.floor(F.unix_seconds(start) / DAY_SECONDS)
+    asked = (searches.withColumn("start", start).withColumn("day", F.explode(F.array(day, day + 1)))
+                     .withColumn("departure_airport", F.explode("origins")))
+    legs = legs.withColumn("day", F.floor(F.unix_seconds("scheduled_departure") / DAY_SECONDS))
+    return (asked.join(legs, ["booking_class", "departure_airport", "day"])
+                 .where((F.col("scheduled_departure") >= F.col("start"))
+                        & (F.col("scheduled_departure") < F.col("start") + F.expr("INTERVAL 1 DAY")))
+                 .select("search", "goal", "booking_class", "dests", "max_conn", "lim",
+                         F.array("flight_id").alias("flight_ids"),
+                         F.array("departure_airport", "arrival_airport").alias("airports"),
+                         F.col("arrival_airport").alias("at"), F.col("scheduled_arrival").alias("arrived"),
+                         F.col("scheduled_departure").alias("departure"),
+                         F.col("recommended_price").cast(DecimalType(18, 2)).alias("total_price")))
+
+
+def _extended(paths: DataFrame, legs: DataFrame, on: Sequence[str] = ("booking_class", "at")) -> DataFrame:
+    """Every path with every leg that may follow it and agrees with it in ``on``."""
+    return (paths.join(legs.withColumnRenamed("departure_airport", "at"), list(on))
+                 .where(F.col("scheduled_departure") > F.col("arrived") + F.make_interval(hours=F.lit(LAYOVER_HOURS)))
+                 .where(~F.array_contains("airports", F.col("arrival_airport")))
+                 .select("search", "goal", "booking_class", "dests", "max_conn", "lim",
+                         F.array_append("flight_ids", F.col("flight_id")).alias("flight_ids"),
+                         F.array_append("airports", F.col("arrival_airport")).alias("airports"),
+                         F.col("arrival_airport").alias("at"), F.col("scheduled_arrival").alias("arrived"), "departure",
+                         (F.col("total_price") + F.col("recommended_price")).cast(DecimalType(18, 2)).alias("total_price")))
+
+
+def _cheapest(paths: DataFrame, *of: Column | str) -> DataFrame:
+    """The cheapest ``lim`` paths of each group."""
+    rank = F.row_number().over(Window.partitionBy(*of).orderBy("total_price", "flight_ids"))
+    return paths.withColumn("_rank", rank).where(F.col("_rank") <= F.col("lim")).drop("_rank")
 
 
 def itineraries(requests: DataFrame, offers: DataFrame, flights: DataFrame, airports: DataFrame,
                 tz: str = "UTC") -> DataFrame:
     """request_id, flight_ids, origin, destination, departure, total_price, connections."""
-    req = cut(search_requests(requests))
+    searches, members = _searches(search_requests(requests), airports)
     legs = cut(legs_for_search(offers, flights))
-    by_class = legs.withColumnRenamed("booking_class", "_lcls")
-    origins = resolve_points(req, airports, "from_point", "origin")
-    dest = cut(resolve_points(req, airports, "to_point", "dest"))
-    top = req.agg(F.max("max_conn").alias("m")).collect()[0]["m"]
-    max_levels = max(int(top if top is not None else 0), 0)
-    dist = _distances(req, dest, legs, max_levels + 1)
-
-    start = day_start(F.col("departure_date"), tz)
-    first = (req.join(origins, "request_id")
-                .join(by_class, (F.col("origin") == F.col("departure_airport"))
-                      & (F.col("booking_class") == F.col("_lcls")))
-                .where((F.col("scheduled_departure") >= start)
-                       & (F.col("scheduled_departure") < start + F.expr("INTERVAL 1 DAY")))
-                .select("request_id", "max_conn", "lim",
-                        F.array("flight_id").alias("flight_ids"),
-                        F.array("departure_airport", "arrival_airport").alias("airports"),
-                        F.col("departure_airport").alias("origin"),
-                        F.col("arrival_airport").alias("at"),
-                        F.col("scheduled_arrival").alias("arrived"),
-                        F.col("scheduled_departure").alias("departure"),
-                        F.col("recommended_price").cast(DecimalType(18, 2)).alias("total_price"),
-                        F.lit(0).alias("connections")))
-    frontier = cut(first)
-    results = None
-    retired = None
-    cls = req.select("request_id", "booking_class")
-    for level in range(0, max_levels + 1):
-        hits = (frontier.join(dest, (frontier["request_id"] == dest["request_id"]) & (F.col("at") == F.col("dest")))
-                        .select(frontier["request_id"], "flight_ids", "origin", F.col("at").alias("destination"),
-                                "departure", "total_price", "connections", "lim"))
-        hits = cut(hits)
-        results = hits if results is None else cut(results.unionByName(hits))
-        found = results.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"), F.first("lim").alias("_lim"))
-        retired = cut(found.where(F.col("_n") >= F.col("_lim")).select("request_id"))
-        if level == max_levels:
-            break
-        live = (frontier.where(F.col("connections") < F.col("max_conn"))
-                        .join(retired, "request_id", "left_anti"))
-        nxt = (live.join(cls, "request_id")
-                   .join(by_class, (F.col("at") == F.col("departure_airport"))
-                         & (F.col("booking_class") == F.col("_lcls"))
-                         & (F.col("scheduled_departure") > F.col("arrived") + F.make_interval(hours=F.lit(LAYOVER_HOURS))))
-                   .where(~F.array_contains(F.col("airports"), F.col("arrival_airport")))
-                   .select("request_id", "max_conn", "lim",
-                           F.concat("flight_ids", F.array("flight_id")).alias("flight_ids"),
-                           F.concat("airports", F.array("arrival_airport")).alias("airports"),
-                           "origin", F.col("arrival_airport").alias("at"), F.col("scheduled_arrival").alias("arrived"),
-                           "departure",
-                           (F.col("total_price") + F.col("recommended_price")).cast(DecimalType(18, 2)).alias("total_price"),
-                           (F.col("connections") + 1).alias("connections")))
-        # keep a path only if its airport can still reach a destination in the legs left
-        left = F.col("max_conn") - F.col("connections")
-        nxt = (nxt.join(dist.withColumnRenamed("airport", "at"), ["request_id", "at"])
-                  .where(F.col("hops") <= left).drop("hops"))
-        frontier, open_paths = cut_counted(nxt)
-        if open_paths == 0:
+    most = searches.agg(F.max("max_conn")).first()[0] or 0
+    onward, settled = _onward(searches, legs, most)
+
+    def hopeful(paths: DataFrame, connections: int) -> DataFrame:
+        """Paths that may go on and can still reach a destination."""
+        left = F.least(F.col("max_conn") - connections, F.lit(settled))
+        return (paths.withColumn("left", left).join(onward, ["goal", "at", "left"])
+                     .where(F.col("arrived") + F.make_interval(hours=F.lit(LAYOVER_HOURS)) < F.col("until"))
+                     .drop("left", "until"))
+
+    def ended(paths: DataFrame, connections: int) -> DataFrame:
+        return (_cheapest(paths, "search")
+                .select("search", "lim", "flight_ids", F.get("airports", F.lit(0)).alias("origin"),
+                        F.col("at").alias("destination"), "departure", "total_price", F.lit(connections).alias("connections")))
+
+    paths = cut(_first_legs(searches, legs, tz))
+    results = cut(ended(paths.where(F.array_contains("dests", F.col("at"))), 0))
+    for connections in range(1, most + 1):
+        done = (results.groupBy("search").agg(F.count(F.lit(1)).alias("_n"), F.first("lim").alias("_lim"))
+                       .where(F.col("_n") >= F.col("_lim")).select("search"))
+        paths = paths.join(done, "search", "left_anti")
+        if connections > 1:
+            paths = _extended(paths, legs)
+        paths, going_on = cut_counted(_cheapest(hopeful(paths, connections - 1), "search", F.array_sort("airports"),
+                                                F.element_at("flight_ids", -1)))
+        if going_on == 0:
             break
-    w = Window.partitionBy("request_id").orderBy("connections", "total_price", "flight_ids")
-    return (results.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.col("lim"))
+        last_legs = _extended(paths.withColumn("arrival_airport", F.explode("dests")), legs,
+                              ["booking_class", "at", "arrival_airport"])
+        results = cut(results.unionByName(ended(last_legs, connections)))
+    own = Window.partitionBy("request_id").orderBy("connections", "total_price", "flight_ids")
+    return (results.drop("lim").join(members, "search").where(F.col("connections") <= F.col("max_conn"))
+                   .withColumn("_rank", F.row_number().over(own)).where(F.col("_rank") <= F.col("lim"))
                    .select("request_id", "flight_ids", "origin", "destination", "departure", "total_price",
                            F.col("connections").cast(IntegerType())))
 

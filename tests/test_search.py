@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -90,3 +91,28 @@ def test_hand_cases(spark):
     # direct flights rank before the cheaper one-stop path; 1 -> 2 leaves exactly one hour after
     # arrival, and 1 -> 5 -> 6 repeats AAA, so neither is a path
     assert [list(r.flight_ids) for r in out] == [[6], [4], [1, 3]]
+
+
+def test_many_ways_through_the_same_airports(spark):
+    # made-up timetable: a few airports, many flights between them, and fares that tie
+    rng = random.Random(3)
+    start = datetime(2025, 12, 2, tzinfo=UTC)
+    offers, arrivals = [], []
+    for i in range(150):
+        src, dst = rng.sample(["AAA", "BBB", "CCC", "DDD"], 2) if i % 12 else ("DDD", "EEE")
+        leaves = start + timedelta(minutes=30 * rng.randrange(96))
+        offers.append((i, "Economy", src, dst, leaves, Decimal(rng.randrange(1, 6) * 10), 5))
+        arrivals.append((i, leaves + timedelta(minutes=30 * rng.randrange(1, 6))))
+    offers = spark.createDataFrame(offers, "flight_id long, fare_conditions string, departure_airport string, "
+                                           "arrival_airport string, scheduled_departure timestamp, "
+                                           "recommended_price decimal(10,2), free_seats long")
+    flights = spark.createDataFrame(arrivals, "flight_id long, scheduled_arrival timestamp")
+    airports = spark.sql("SELECT code AS airport_code, named_struct('en', if(code IN ('BBB', 'EEE'), 'Twin', code), 'ru', "
+                         "CAST(NULL AS STRING)) AS city FROM VALUES ('AAA'), ('BBB'), ('CCC'), ('DDD'), ('EEE') AS t(code)")
+    asked = [(i, "search", rng.choice(["AAA", "ccc", "Twin"]), rng.choice(["EEE", "Twin", "DDD", "nowhere"]), start.date(),
+              "Economy", rng.choice([None, -1, 0, 1, 2, 4]), rng.choice([None, 1, 3, 7, 200])) for i in range(60)]
+    requests = spark.createDataFrame(asked, "request_id long, kind string, from_point string, to_point string, "
+                                            "departure_date date, booking_class string, max_connections int, result_limit int")
+    legs = search.legs_for_search(offers, flights).withColumnRenamed("booking_class", "fare_conditions").collect()
+    got = _got(search.itineraries(requests, offers, flights, airports))
+    assert got == serial_search(requests.collect(), legs, airports.collect()) and len({k[0] for k in got}) > 30
