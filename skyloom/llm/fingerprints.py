@@ -13,6 +13,8 @@ the angle between two texts' counters estimates how many phrases they share.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ ONE_EACH = 1 | 1 << 21 | 1 << 42
 # Characters of scripts written without spaces count as words of their own, and overlong words are cut.
 UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
 WORDS = rf"[{UNSPACED}]|[^\s{UNSPACED}]{{1,20}}+"
+NOT_PLAIN = rf"[{UNSPACED}]|(?<!\S)\S{{21}}"
 RANGES_PER_PARTITION = 8
 IDS_PER_RANGE = 100
 
@@ -47,9 +50,14 @@ def fingerprint(text: Column) -> Column:
 
 def _phrases(text: Column) -> Column:
     """Hashes of the phrases: at every word of a line, the word and the one after it."""
-    lines = F.transform(F.split(text, "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORDS), F.lit(0)))
-    return F.flatten(F.transform(lines, lambda words: F.zip_with(
-        words, F.slice(words, F.lit(2), F.size(words)), lambda word, after: F.xxhash64(word, after))))
+    def hashes(words_of: Callable[[Column], Column]) -> Column:
+        return F.flatten(F.transform(F.split(text, "\n"), lambda line: let(words_of(line), lambda words: F.zip_with(
+            words, F.slice(words, F.lit(2), F.size(words)), lambda word, after: F.xxhash64(word, after)))))
+
+    # splitting at white space gives the same words faster where nothing else divides them
+    return F.when(F.regexp_like(text, F.lit(NOT_PLAIN)), hashes(
+        lambda line: F.regexp_extract_all(line, F.lit(WORDS), F.lit(0)))).otherwise(
+        hashes(lambda line: F.array_remove(F.split(line, r"\s+"), "")))
 
 
 def _wide(paragraph: Column) -> Column:
