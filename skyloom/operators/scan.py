@@ -21,7 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyloom.operators.frontier import cut
+
 DEFAULT_BUCKET_WIDTH = 1 << 16
+PLACE_BITS = 33
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
@@ -63,25 +66,25 @@ def positions_by_number(df: DataFrame, order: Sequence[str], out: str,
     return _positions(rows, order, out)
 
 
-def positions_by_text(df: DataFrame, text: str, out: str, prefix_chars: int = 2) -> DataFrame:
-    """Add ``out`` = 1-based position of each row in ascending code-point order of ``text``.
+def positions_by_text(df: DataFrame, text: str, out: str) -> DataFrame:
+    """(out, text) with ``out`` = 1-based position of each row in ascending code-point order of ``text``.
 
-    Equal texts are counted once per distinct value first, so a value repeated
-    many times costs one row in every scan; its positions are then expanded.
-    Buckets are the first ``prefix_chars`` code points, which keeps the bucket
-    order consistent with the text order.
+    Spark deals the rows out by ranges of (text, number in the input), with bounds
+    from a sample, so neither a common beginning nor one text that makes up much
+    of the table ends up in one task.  A row's place in its range is its place in
+    the sorted partition; one row for each partition gives the ranges their start.
     """
-    counted = df.groupBy(text).agg(F.count(F.lit(1)).alias("_m"))
-    counted = counted.withColumn("_bucket", F.substring(F.col(text), 1, prefix_chars))
-    inner = Window.partitionBy("_bucket").orderBy(text).rowsBetween(Window.unboundedPreceding, -1)
-    counted = counted.withColumn("_local", F.coalesce(F.sum("_m").over(inner), F.lit(0)))
-    totals = counted.groupBy("_bucket").agg(F.sum("_m").alias("_bt"))
-    # one row per bucket reaches this window
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bt").over(before), F.lit(0))).drop("_bt")
-    first = F.col("_off") + F.col("_local") + 1
-    return (counted.join(offsets, "_bucket")
-                   .select(F.explode(F.sequence(first, first + F.col("_m") - 1)).alias(out), text))
+    numbered = df.select(text, F.monotonically_increasing_id().alias("_number"))
+    # the upper bits of the new number are the partition, the lower ones the place in it
+    placed = cut(numbered.repartitionByRange(text, "_number").sortWithinPartitions(text, "_number")
+                         .select(text, F.monotonically_increasing_id().alias("_at")))
+    part = F.shiftright("_at", PLACE_BITS).alias("_part")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+                    .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    place = F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return (placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
+                  .select((F.col("_start") + place + 1).alias(out), text))
 
 
 def _positions(rows: DataFrame, order: list[str], out: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """All-or-nothing multi-leg booking, equal to serving requests one at a time in
 request_id order against the published price list.
 
-Per request, legs are checked in list order: a leg with no published price
-for (flight, booking class) is 'Flight F not available'; a leg whose sold
-count (distinct existing segments plus legs of earlier accepted requests) has
-reached the class capacity is 'No seats left on flight F'.  A flight listed
-twice, an empty list, or a priced leg with no capacity is 'error'.  A
-rejection consumes nothing.
+A flight list that is null or holds null is an 'error'.  Else the legs are
+checked in list order and the first fault counts: a leg with no published price
+for (flight, booking class) is 'Flight F not available', a priced leg with no
+capacity an 'error', and a leg whose sold count (distinct existing segments plus
+legs of earlier accepted requests) has reached the class capacity is 'No seats
+left on flight F'.  A list without such a fault is still an 'error' if it repeats a
+flight.  An empty list is accepted and costs nothing.  A rejection consumes
+nothing.
 
 Capacity makes the serial order matter, so acceptance runs in rounds over the
 pending requests.  For each leg, running counts in request order give, per
@@ -60,10 +62,10 @@ def _legs(req: DataFrame, prices: DataFrame, sold: DataFrame) -> DataFrame:
 
 
 def _request_checks(req: DataFrame) -> DataFrame:
-    """Requests whose flight list is empty or repeats a flight are invalid."""
-    ids = F.coalesce("flight_ids", F.array().cast("array<bigint>"))
-    return req.select("request_id", ((F.size(ids) == 0) | (F.size(F.array_distinct(ids)) != F.size(ids)))
-                      .alias("_invalid"))
+    """What the flight list alone tells: it is unreadable, repeats a flight, or is empty."""
+    ids = F.col("flight_ids")
+    return req.select("request_id", (ids.isNull() | F.exists(ids, lambda x: x.isNull())).alias("_invalid"),
+                      (F.size(F.array_distinct(ids)) < F.size(ids)).alias("_repeats"), (F.size(ids) == 0).alias("_empty"))
 
 
 def _decide(legs: DataFrame) -> DataFrame:
@@ -124,14 +126,24 @@ def _book_refs(accepted: DataFrame, existing_refs: DataFrame) -> DataFrame:
                           .withColumn("_salt", F.col("_salt") + 1))
 
 
+def last_ticket_number(tickets: DataFrame) -> int:
+    return tickets.agg(F.coalesce(F.max(F.col("ticket_no").cast(LongType())), F.lit(0))).first()[0]
+
+
 def book(requests: DataFrame, prices: DataFrame, segments: DataFrame, tickets: DataFrame,
          bookings: DataFrame) -> DataFrame:
     """request_id, status, reason, book_ref, ticket_no, total_amount for every 'book' request."""
+    return book_against(requests, prices, sold_counts(segments), last_ticket_number(tickets), bookings)
+
+
+def book_against(requests: DataFrame, prices: DataFrame, sold: DataFrame, last_ticket: int,
+                 bookings: DataFrame) -> DataFrame:
+    """``book`` with the seats ``sold(flight_id, fare_conditions, sold)`` and the last ticket number known."""
     req = book_requests(requests)
-    legs = cut(_legs(req, prices, sold_counts(segments)))
+    legs = cut(_legs(req, prices, sold))
     checks = _request_checks(req)
-    valid_legs = legs.join(checks.where(~F.col("_invalid")), "request_id", "left_semi")
-    accepted = _decide(valid_legs)
+    valid_legs = legs.join(checks.where(~F.col("_invalid") & ~F.col("_repeats")), "request_id", "left_semi")
+    accepted = cut(_decide(valid_legs).unionByName(checks.where("_empty").select("request_id")))
     acc = accepted.withColumn("_acc", F.lit(1))
     w = (Window.partitionBy("flight_id", "booking_class").orderBy("request_id")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -144,7 +156,6 @@ def book(requests: DataFrame, prices: DataFrame, segments: DataFrame, tickets: D
                           .groupBy("request_id").agg(F.min(F.struct("pos", leg_reason.alias("r"))).alias("_f"))
                           .select("request_id", F.col("_f.r").alias("_reason")))
     totals = legs.groupBy("request_id").agg(F.sum("recommended_price").cast(DecimalType(18, 2)).alias("_total"))
-    last_ticket = tickets.agg(F.coalesce(F.max(F.col("ticket_no").cast(LongType())), F.lit(0))).first()[0]
     numbered = positions_by_number(accepted, ["request_id"], "_pos")
     numbered = numbered.select("request_id", F.format_string("%013d", F.lit(last_ticket).cast(LongType()) + F.col("_pos"))
                                .alias("ticket_no"))
@@ -158,11 +169,11 @@ def book(requests: DataFrame, prices: DataFrame, segments: DataFrame, tickets: D
         "request_id",
         F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         F.when(ok, F.lit(None).cast(StringType()))
-         .when(F.coalesce(F.col("_invalid"), F.lit(True)), F.lit("error"))
-         .otherwise(F.col("_reason")).alias("reason"),
+         .when(F.col("_invalid"), F.lit("error"))
+         .otherwise(F.coalesce("_reason", F.lit("error"))).alias("reason"),
         F.when(ok, F.col("book_ref")).alias("book_ref"),
         F.when(ok, F.col("ticket_no")).alias("ticket_no"),
-        F.when(ok, F.col("_total")).alias("total_amount"))
+        F.when(ok, F.coalesce("_total", F.lit(0).cast(DecimalType(18, 2)))).alias("total_amount"))
 
 
 def new_rows(result: DataFrame, requests: DataFrame, prices: DataFrame, as_of=AS_OF) -> dict[str, DataFrame]:

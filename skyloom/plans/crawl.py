@@ -36,9 +36,10 @@ def decode(latest: DataFrame) -> DataFrame:
     """Add ``parsed``, ``message`` and ``links`` ('/'-prefixed, null and empty entries removed)."""
     j = F.from_json(F.col("body"), BODY_SCHEMA)
     out = latest.withColumn("_j", j)
-    # within brackets, a body is one element only if the whole text is valid
-    whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    parsed = F.coalesce(whole == 1, F.lit(False))
+    # only a text that is valid as a whole is one value both within brackets and within braces
+    element = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")))) == 1
+    parsed = F.coalesce(element & member, F.lit(False))
     links = F.transform(F.filter(F.col("_j.successors"), lambda s: s.isNotNull() & (s != F.lit(""))),
                         lambda s: F.concat(F.lit("/"), s))
     return out.select("path", "fetch_id", "status", "body", parsed.alias("parsed"),

@@ -2,9 +2,8 @@
 
 Lines are ``documents.text`` split on '\\n' only (a '\\r' stays in the line).
 Every non-empty line is cut from its start into pieces of ``width`` code
-points; the pieces of all lines are sorted by code point and numbered.  The
-numbering is a distributed position scan (``operators.scan``) over distinct
-pieces, so repeated pieces and a hot leading character do not land in one task.
+points; the pieces of all lines are sorted by code point and numbered by a
+distributed position scan (``operators.scan``).
 """
 
 from __future__ import annotations

@@ -72,9 +72,10 @@ def test_hand_graph(spark):
 
 
 def test_whole_body_decides_validity(spark):
-    bodies = ['{"message":"x"} junk', "[1]", '"t"', '{"message":"a","successors":"b"}', '{"mess', "", None]
+    bodies = ['{"message":"x"} junk', "[1]", '"t"', '{"message":"a","successors":"b"}', '{"mess', "", None,
+              '{"message":"x"}] junk', '{"message":"x"}} junk', '{"message":"x"},{}', '{"message":"x"},"y":1', ' {"message":"x"} ']
     rows = spark.createDataFrame([(i, f"/{i}", 200, b) for i, b in enumerate(bodies)],
                                  "fetch_id long, path string, status int, body string")
     got = {r.path: (r.parsed, r.message, r.links) for r in crawl.link_pages(rows).collect()}
-    assert [got[f"/{i}"][0] for i in range(7)] == [False, True, True, True, False, False, False]
+    assert [got[f"/{i}"][0] for i in range(len(bodies))] == [False, True, True, True, *[False] * 7, True]
     assert got["/3"] == (True, "a", [])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from skyloom.plans import inventory, text
+from skyloom.plans.travel import sold_counts
 from skyloom.streaming import chunks, stock
 
 
@@ -89,6 +90,8 @@ def test_check_in_stream_equals_batch(spark, sf01, scratch):
     got = sorted(tuple(r) for r in _stream_twice(spark, service.start_check_in, sf01, scratch).collect())
     want = sorted(tuple(r) for r in checkin.check_in_batch(spark, sf01).collect())
     assert got == want
+    issued = service.issued_by_stream(spark, f"{scratch}/out").collect()
+    assert sorted((r.seat_no, r.boarding_no) for r in issued) == sorted(r[3:] for r in got if r[1] == "accepted")
 
 
 def test_booking_stream_equals_batch(spark, sf01, scratch):
@@ -100,5 +103,11 @@ def test_booking_stream_equals_batch(spark, sf01, scratch):
     for k, w in want.items():
         g = got[k]
         assert (g.status, g.reason, g.ticket_no, g.total_amount) == (w.status, w.reason, w.ticket_no, w.total_amount)
+    sold = spark.read.schema(service.SOLD_SCHEMA).parquet(f"{scratch}/out/_sold")
+    latest = {(r.flight_id, r.fare_conditions): r.n for r in sold.groupBy("flight_id", "fare_conditions")
+              .agg(F.max_by("sold", "epoch").alias("n")).collect()}
+    new = spark.read.parquet(f"{scratch}/out/segments").drop("epoch")
+    old = spark.read.parquet(f"{sf01}/segments.parquet")
+    assert latest == {(r.flight_id, r.fare_conditions): r.sold for r in sold_counts(old.unionByName(new)).collect()}
     refs = [g.book_ref for g in got.values() if g.status == "accepted"]
     assert len(set(refs)) == len(refs)
