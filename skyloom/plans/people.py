@@ -35,6 +35,7 @@ from skyloom.operators.components import components_by_shared_keys
 from skyloom.operators.frontier import cut, cut_counted, work_folder
 from skyloom.sources.fragments import REF_KINDS, malformed, parse_fragments, well_formed
 from skyloom.sources.people_xml import write_people
+from skyloom.sources.stored import store
 from skyloom.sources.tables import Tables
 
 ship_by_value(__name__)
@@ -270,14 +271,15 @@ def consolidate_records(fragments: DataFrame, warehouse: str) -> DataFrame:
     """The whole job: quarantine, merge, report what was lost, validate, write the people document.
 
     Writes ``quarantine``, ``rejects``, ``violations`` and ``people_document``
-    under ``warehouse`` and returns the document's rows.
+    under ``warehouse`` and returns the document's rows.  A document that breaks a
+    rule is not written; ``violations`` says why.
     """
     job = Consolidation(fragments)
     rows = cut(job.document_rows())
     malformed(job.parsed).write.mode("overwrite").parquet(f"{warehouse}/quarantine")
     job.rejects().write.mode("overwrite").parquet(f"{warehouse}/rejects")
-    validate_document(rows).write.mode("overwrite").parquet(f"{warehouse}/violations")
-    write_people(rows, f"{warehouse}/people_document")
+    if store(validate_document(rows), f"{warehouse}/violations").isEmpty():
+        write_people(rows, f"{warehouse}/people_document")
     return rows
 
 

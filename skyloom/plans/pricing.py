@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
-from skyloom.functions import instant_lit, money, percent
+from skyloom.functions import as_instant, instant_lit, money, percent
 from skyloom.operators.frontier import cut, work_folder
 from skyloom.operators.median import approx_median_by, median_by
 from skyloom.operators.validity import join_valid_version
-from skyloom.sources.tables import Tables, path_exists
+from skyloom.sources.stored import preview, store
+from skyloom.sources.tables import Tables
 
 AS_OF = datetime(2025, 12, 1, tzinfo=timezone.utc)
 MIN_FLIGHTS = 3
@@ -306,21 +307,17 @@ def refresh_price_list(spark: SparkSession, data_dir: str, warehouse_dir: str, a
     """Run the fare job and materialise every stage under ``warehouse_dir``.
 
     Writes ``flight_sales_history``, ``class_capacity``, ``upcoming_prices`` and
-    ``price_list`` (replaced on each run) and ``pricing_rules`` (created when
-    absent; rules of an ``as_of`` are appended only once, so reruns add no
-    duplicates).  Returns the audit reports as collected rows; each report is
+    ``price_list`` (replaced on each run) and ``pricing_rules``, which keeps the
+    rules of every ``as_of``; a repeated run replaces those of its own.  Returns the audit reports as collected rows; each report is
     an aggregate of at most a few rows.
     """
     run = PricingRun(spark, data_dir, as_of)
     base = warehouse_dir.rstrip("/")
     run.history.write.mode("overwrite").parquet(f"{base}/flight_sales_history")
     run.capacity.write.mode("overwrite").parquet(f"{base}/class_capacity")
-    rules_path = f"{base}/pricing_rules"
-    already = path_exists(spark, rules_path) and not (
-        spark.read.parquet(rules_path).where(F.col("created_at") == instant_lit(as_of)).isEmpty())
-    if not already:
-        run.rules.write.mode("append").parquet(rules_path)
-    rules = spark.read.parquet(rules_path).where(F.col("created_at") == instant_lit(as_of))
+    made_at = as_instant(as_of).isoformat()
+    rules = store(run.rules.withColumn("as_of", F.lit(made_at)), f"{base}/pricing_rules", ["as_of"])
+    rules = rules.where(F.col("as_of") == made_at).drop("as_of")
     t = Tables(spark, data_dir)
     upcoming_fares(t.flights, t.routes, t.seats, rules, as_of).write.mode("overwrite").parquet(f"{base}/upcoming_prices")
     upcoming = spark.read.parquet(f"{base}/upcoming_prices")
@@ -367,6 +364,13 @@ def price_list_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataF
     return order_price_list(spark.read.parquet(f"{work}/price_list"))
 
 
+def price_list_preview(spark: SparkSession, data_dir: str, n: int = 20, as_of=AS_OF) -> DataFrame:
+    """The first rows of the price list that a run of the whole fare job has stored."""
+    work = work_folder(spark, "fares")
+    refresh_price_list(spark, data_dir, work, as_of)
+    return preview(spark.read.parquet(f"{work}/price_list"), ["scheduled_departure", "flight_id", "fare_conditions"], n)
+
+
 def published_price_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """The published price list rows without the presentation order."""
     return PricingRun(spark, data_dir, as_of).prices

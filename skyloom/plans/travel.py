@@ -93,13 +93,14 @@ def published_legs(segments: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def itinerary(tickets: DataFrame, segments: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each ticket's published legs labelled 'A -> B', presented per booking by departure."""
+    """Each ticket's published legs labelled 'A -> B'; the rows of a booking stand together, by departure."""
     legs = published_legs(segments, prices)
     return (tickets.select("ticket_no", "book_ref", "passenger_name").join(legs, "ticket_no")
                    .select("book_ref", "passenger_name", "ticket_no", "flight_id",
                            route_label(F.col("departure_airport"), F.col("arrival_airport")).alias("route"),
                            "scheduled_departure")
-                   .orderBy("book_ref", "scheduled_departure", "ticket_no", "flight_id"))
+                   .repartition("book_ref")
+                   .sortWithinPartitions("book_ref", "scheduled_departure", "ticket_no", "flight_id"))
 
 
 def boarding_with_details(passes: DataFrame, tickets: DataFrame, segments: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from skyloom.plans import booking, checkin, normalize, people
 from skyloom.sources.people_xml import read_people_records
-from skyloom.sources.tables import Tables
+from skyloom.sources.tables import Tables, path_exists
 from tests.test_people import HAND, _frames
 
 
@@ -41,6 +41,13 @@ def test_consolidation_stores_document_and_losses(spark, scratch):
     assert spark.read.parquet(f"{scratch}/violations").isEmpty()
 
 
+def test_a_document_that_breaks_a_rule_is_not_written(spark, scratch):
+    # a made-up record with an id that is too short
+    people.consolidate_records(_frames(spark, [*HAND, '<person id="P1"><firstname>A</firstname></person>']), scratch)
+    assert "bad_id" in {r.rule for r in spark.read.parquet(f"{scratch}/violations").collect()}
+    assert not path_exists(spark, f"{scratch}/people_document")
+
+
 def test_deleted_people_leave_the_stored_tables(spark, scratch):
     people.consolidate_records(_frames(spark, HAND), scratch)
     normalize.normalize_people(spark, f"{scratch}/people_document", f"{scratch}/tables")
