@@ -87,6 +87,22 @@ def positions_by_text(df: DataFrame, text: str, out: str) -> DataFrame:
                   .select((F.col("_start") + place + 1).alias(out), text))
 
 
+def positions_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
+    """Add ``out`` = 1-based position of each row among those with equal, non-null ``keys``, in the order ``order``.
+
+    Rows are dealt out by ranges of (keys, order), so a group of any size is
+    counted by many tasks.  At most one group of a range has begun in an earlier
+    one; the table of such beginnings is therefore smaller than the number of ranges.
+    """
+    dealt = cut(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    begun = (dealt.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+                  .select(*keys, "_range", F.sum("_n").over(before).alias("_earlier")).where("_earlier is not null"))
+    return (dealt.withColumn("_place", place).join(F.broadcast(begun), [*keys, "_range"], "left")
+                 .select(*df.columns, (F.coalesce("_earlier", F.lit(0)) + F.col("_place")).cast("long").alias(out)))
+
+
 def _positions(rows: DataFrame, order: list[str], out: str) -> DataFrame:
     inner = Window.partitionBy("_bucket").orderBy(*order)
     rows = rows.withColumn("_local", F.row_number().over(inner))
