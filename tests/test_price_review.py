@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from skyloom.plans import price_review, pricing
+from skyloom.sources.tables import Tables
 
 PRICES = "flight_id long, fare_conditions string, scheduled_departure timestamp, recommended_price decimal(10,2)"
 
@@ -58,3 +59,55 @@ def test_jobs_over_stored_tables(spark, sf001):
     for r in summary:
         e = errors[r.rule_priority, r.fare_conditions]
         assert r.mean_error == pytest.approx(sum(e) / len(e)) and r.worst_error == pytest.approx(max(map(abs, e)))
+
+
+def test_rule_periods_equal_the_rules_of_each_date(spark, sf001):
+    rules = {}
+    for n, date in enumerate(price_review.MONTHS):
+        for r in pricing.pricing_rules(spark, sf001, date).collect():
+            pair = (r.departure_airport, r.arrival_airport) if r.priority == 2 else (None, None)
+            rules[(r.priority, r.route_no, r.airplane_code, *pair, r.fare_conditions), n] = r.recommended_price
+    days = [d.replace(tzinfo=None) for d in price_review.MONTHS] + [None]
+    want = set()
+    for (rule, n), price in rules.items():
+        if rules.get((rule, n - 1), "none") != price:
+            end = n
+            while rules.get((rule, end), "none") == price:
+                end += 1
+            want.add((*rule, days[n], days[end], price))
+    got = [tuple(r) for r in price_review.fare_rule_history(spark, sf001).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_storing_a_date_again_leaves_the_others(spark, sf001, scratch):
+    first, second = price_review.MONTHS[-2:]
+    both = price_review.archive_rules(spark, sf001, f"{scratch}/rules", [first, second]).count()
+    again = price_review.archive_rules(spark, sf001, f"{scratch}/rules", [second]).count()
+    assert 0 < again < both == spark.read.parquet(f"{scratch}/rules").count()
+
+
+def test_price_control_equals_a_lookup_per_leg(spark, sf001):
+    t = Tables(spark, sf001)
+    prices = {}
+    for date in price_review.MONTHS:
+        for r in pricing.published_price_rows(spark, sf001, date).collect():
+            prices[date, r.flight_id, r.fare_conditions] = r.recommended_price
+    booked = {r.book_ref: r.at for r in t.bookings.selectExpr("book_ref", "unix_micros(book_date) as at").collect()}
+    bookings = {r.ticket_no: booked.get(r.book_ref) for r in t.tickets.collect()}
+    want = {}
+    for ticket, flight, fare, price in t.segments.select("ticket_no", "flight_id", "fare_conditions", "price").distinct().collect():
+        lists = [d for d in price_review.MONTHS
+                 if bookings.get(ticket) is not None and d.timestamp() * 1e6 <= bookings[ticket]]
+        if not lists:
+            continue
+        row = want.setdefault((lists[-1].replace(tzinfo=None), fare), [0, 0, 0, 0, Decimal(0), Decimal(0)])
+        listed = prices.get((lists[-1], flight, fare))
+        row[0] += 1
+        if listed is None or price is None:
+            row[1 if listed is None else 2] += 1
+        else:
+            row[3] += price != listed
+            row[4] += price
+            row[5] += listed
+    got = {tuple(r)[:2]: list(r)[2:] for r in price_review.off_list_sales(spark, sf001).collect()}
+    assert got == want and sum(r[3] for r in want.values()) > 0
