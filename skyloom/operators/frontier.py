@@ -1,4 +1,4 @@
-"""Iterative graph loops on DataFrames: breadth-first levels and checkpoints.
+"""Iterative graph loops on DataFrames: breadth-first levels, all paths of a graph, and checkpoints.
 
 Each round is a distributed join of the frontier with the edge table followed
 by an anti join against everything already visited, so a node is expanded at
@@ -10,6 +10,7 @@ recomputes one round, not the whole loop.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -52,28 +53,44 @@ def cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return out, int(seen.get["rows"])
 
 
+def grow(start: DataFrame, follow: Callable[[DataFrame], DataFrame], level: str, first: int = 0,
+         consolidate_every: int = 16) -> DataFrame:
+    """The rows of ``start`` and all that ``follow`` finds from them, each once, with the round that found it.
+
+    ``follow`` gives the rows one step from a frontier.  ``level`` is ``first`` for
+    the rows of ``start``.  Each round checkpoints only its new rows, so every row
+    is written once; the visited set is the union of the level checkpoints, folded
+    into one checkpoint every ``consolidate_every`` rounds to keep the plan short.
+    """
+    frontier = visited = cut(start.distinct().withColumn(level, F.lit(first)))
+    for reached in count(first + 1):
+        step, found = cut_counted(follow(frontier).distinct().join(visited, start.columns, "left_anti")
+                                                  .withColumn(level, F.lit(reached)))
+        if found == 0:
+            return visited
+        visited = visited.unionByName(step)
+        if (reached - first) % consolidate_every == 0:
+            visited = cut(visited)
+        frontier = step
+
+
 def bfs_levels(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str = "dst",
                node: str = "node", depth: str = "depth",
                consolidate_every: int = 16) -> DataFrame:
     """Every node reachable from ``roots`` with its fewest-hop depth (roots at 0).
 
     ``edges(src, dst)`` may contain repeats and cycles; ``roots(node)`` may
-    name nodes without edges.  Each round checkpoints only its new level, so
-    every node is written once; the visited set is the union of the level
-    checkpoints, folded into one checkpoint every ``consolidate_every`` rounds
-    to keep the plan short.
+    name nodes without edges.
     """
     e = cut(edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct())
-    frontier = cut(roots.select(F.col(node)).distinct().withColumn(depth, F.lit(0)))
-    visited = frontier
-    for level in count(1):
-        step, found = cut_counted(frontier.join(e, frontier[node] == e["_s"])
-                                          .select(F.col("_d").alias(node)).distinct()
-                                          .join(visited.select(node), node, "left_anti")
-                                          .withColumn(depth, F.lit(level)))
-        if found == 0:
-            return visited
-        visited = visited.unionByName(step)
-        if level % consolidate_every == 0:
-            visited = cut(visited)
-        frontier = step
+    return grow(roots.select(node),
+                lambda frontier: frontier.join(e, frontier[node] == e["_s"]).select(F.col("_d").alias(node)),
+                depth, consolidate_every=consolidate_every)
+
+
+def closure(edges: DataFrame, src: str, dst: str, steps: str) -> DataFrame:
+    """Every (src, dst) joined by a path of edges, with its fewest ``steps``; a node on a cycle reaches itself."""
+    e = cut(edges.select(F.col(src), F.col(dst)).distinct())
+    onward = e.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
+    return grow(e, lambda frontier: frontier.join(onward, frontier[dst] == onward["_s"])
+                                            .select(src, F.col("_d").alias(dst)), steps, first=1)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from skyloom.operators.frontier import bfs_levels
+from skyloom.operators.frontier import bfs_levels, cut
 from skyloom.sources.tables import Tables
 
 BODY_SCHEMA = StructType([
@@ -63,27 +63,50 @@ def quarantined(responses: DataFrame) -> DataFrame:
                      .alias("reason")))
 
 
+def decoded_pages(responses: DataFrame) -> DataFrame:
+    """Every page once, checkpointed without its body: path, status, readable, message, links."""
+    readable = (F.col("status") == 200) & F.col("parsed")
+    return cut(decode(latest_responses(responses)).select("path", "status", readable.alias("readable"), "message", "links"))
+
+
+def _links(pages: DataFrame) -> DataFrame:
+    return pages.where("readable").select(F.col("path").alias("src"), F.explode("links").alias("dst"))
+
+
+def _reached(pages: DataFrame, roots: Sequence[str]) -> DataFrame:
+    root_df = pages.sparkSession.createDataFrame([(r,) for r in roots], "path string")
+    return bfs_levels(_links(pages), root_df, node="path")
+
+
 def reachable(responses: DataFrame, roots: Sequence[str] = ("/",)) -> DataFrame:
     """Every page reachable from ``roots``: path, status of its latest response (null if never
     fetched), depth = fewest links from any root."""
-    spark = responses.sparkSession
-    pages = decode(latest_responses(responses))
-    edges = (pages.where((F.col("status") == 200) & F.col("parsed"))
-                  .select(F.col("path").alias("src"), F.explode("links").alias("dst")))
-    root_df = spark.createDataFrame([(r,) for r in roots], "node string")
-    levels = bfs_levels(edges, root_df)
-    return (levels.join(pages.select(F.col("path").alias("node"), "status"), "node", "left")
-                  .select(F.col("node").alias("path"), "status", F.col("depth").cast("int")))
+    pages = decoded_pages(responses)
+    return (_reached(pages, roots).join(pages.select("path", "status"), "path", "left")
+            .select("path", "status", F.col("depth").cast("int")))
 
 
 def reachable_messages(responses: DataFrame, roots: Sequence[str] = ("/",)) -> DataFrame:
     """Sorted distinct non-null messages of reachable pages with a parsed 200 response."""
-    pages = decode(latest_responses(responses)).where((F.col("status") == 200) & F.col("parsed"))
-    hit = reachable(responses, roots).select("path")
-    return (pages.join(hit, "path", "left_semi").where(F.col("message").isNotNull())
+    pages = decoded_pages(responses)
+    return (pages.where(F.col("readable") & F.col("message").isNotNull())
+                 .join(_reached(pages, roots).select("path"), "path", "left_semi")
                  .select("message").distinct().orderBy("message"))
 
 
+def broken_targets(responses: DataFrame) -> DataFrame:
+    """Paths that readable pages link to but that are not readable themselves.
+
+    ``status`` is that of the latest response, null if the path was never fetched;
+    ``pages`` is the number of readable pages that link to it.  Links are counted
+    before they meet the pages, so a target with very many links is one row there.
+    """
+    pages = decoded_pages(responses)
+    linked = _links(pages).distinct().groupBy("dst").agg(F.count(F.lit(1)).alias("pages"))
+    return (linked.withColumnRenamed("dst", "path").join(pages.select("path", "status", "readable"), "path", "left")
+                  .where(~F.coalesce("readable", F.lit(False))).select("path", "status", "pages"))
+
+
 def crawl_link_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_pages(Tables(spark, data_dir).crawl_responses)
 
@@ -98,3 +121,8 @@ def crawl_reachability(spark: SparkSession, data_dir: str, roots: Sequence[str]
 
 def crawl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined(Tables(spark, data_dir).crawl_responses)
+
+
+def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link targets that were never fetched or cannot be read."""
+    return broken_targets(Tables(spark, data_dir).crawl_responses)

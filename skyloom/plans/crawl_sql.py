@@ -23,3 +23,9 @@ edges AS (SELECT DISTINCT path AS src, unnest(links) AS dst FROM pages WHERE sta
 walk(node) AS (SELECT '/' UNION SELECT e.dst FROM walk JOIN edges e ON e.src = walk.node)
 SELECT DISTINCT p.message FROM pages p JOIN walk ON walk.node = p.path
 WHERE p.status = 200 AND p.parsed AND p.message IS NOT NULL"""
+
+DEAD_LINKS_SQL = "WITH" + _PAGES + """,
+links AS (SELECT DISTINCT path AS src, unnest(links) AS dst FROM pages WHERE status = 200 AND parsed)
+SELECT l.dst AS path, (SELECT status FROM pages p WHERE p.path = l.dst) AS status, count(*) AS pages
+FROM links l WHERE l.dst NOT IN (SELECT path FROM pages WHERE status = 200 AND parsed)
+GROUP BY l.dst"""

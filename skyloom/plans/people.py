@@ -22,7 +22,7 @@ are labelled by the target's gender.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,10 +106,13 @@ def _refs_of_kind(kind: str) -> Column:
 
 
 class Consolidation:
-    """The consolidation of one fragment table, with its intermediate DataFrames."""
+    """The consolidation of one fragment table, with its intermediate DataFrames.
 
-    def __init__(self, fragments: DataFrame):
-        self.parsed = cut(parse_fragments(fragments))
+    ``prepare``, if given, changes the parsed fragments before they are merged.
+    """
+
+    def __init__(self, fragments: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda parsed: parsed):
+        self.parsed = cut(prepare(parse_fragments(fragments)))
         self.fragments = well_formed(self.parsed)
         groups = group_fragments(self.fragments)
         self.members = groups.where(F.col("name_key").isNull()).select("id", "frag_id", "place")
@@ -218,39 +221,44 @@ def _slot_entries(rows: DataFrame, slot: str):
     return F.transform(values, lambda v: F.struct(F.lit(slot).alias("slot"), v.alias("v")))
 
 
-def validate_document(rows: DataFrame) -> DataFrame:
+def validate_document(rows: DataFrame, document: Sequence[str] = ()) -> DataFrame:
     """Schema-rule violations of a people document (one row per person), as rows.
 
     Rules: missing_id, bad_id, duplicate_id (each extra occurrence),
     unresolved_ref (a slot value that is no person's id), too_many (a single
     slot holding several ids, for documents whose single slots are arrays),
     and empty_document.
+
+    ``rows`` may hold many documents, told apart by the columns ``document``; each
+    is checked on its own, and one without any row can't be noticed here.
     """
     pid = F.col("id")
     none = F.lit(None).cast(StringType())
-    missing = rows.where(pid.isNull() | (pid == "")).select(
-        pid.alias("person_id"), F.lit("missing_id").alias("rule"), none.alias("detail"))
-    bad = rows.where(pid.isNotNull() & (pid != "") & ~pid.rlike(ID_PATTERN)).select(
-        pid.alias("person_id"), F.lit("bad_id").alias("rule"), pid.alias("detail"))
-    dup = (rows.where(pid.isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+
+    def violation(person: Column, rule: str, detail: Column) -> list:
+        return [*document, person.alias("person_id"), F.lit(rule).alias("rule"), detail.alias("detail")]
+
+    missing = rows.where(pid.isNull() | (pid == "")).select(violation(pid, "missing_id", none))
+    bad = rows.where(pid.isNotNull() & (pid != "") & ~pid.rlike(ID_PATTERN)).select(violation(pid, "bad_id", pid))
+    dup = (rows.where(pid.isNotNull()).groupBy(*document, "id").agg(F.count(F.lit(1)).alias("_n"))
                .where(F.col("_n") > 1)
-               .select(F.col("id").alias("person_id"), F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_k"))
-               .select("person_id", F.lit("duplicate_id").alias("rule"),
-                       F.concat(F.lit("occurrence "), F.col("_k").cast("string")).alias("detail")))
+               .select(*document, "id", F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_k"))
+               .select(violation(pid, "duplicate_id", F.concat(F.lit("occurrence "), F.col("_k").cast("string")))))
     slots = [c for c in [*SINGLE_SLOTS, *MANY_SLOTS] if c in rows.columns]
-    entries = rows.select(pid.alias("person_id"), F.explode(F.flatten(F.array(
+    entries = rows.select(*document, pid.alias("person_id"), F.explode(F.flatten(F.array(
         *[_slot_entries(rows, c) for c in slots]))).alias("s"))
-    refs = entries.select("person_id", "s.slot", "s.v").where(F.col("v").isNotNull())
-    known = rows.where(pid.isNotNull()).select(F.col("id").alias("v")).distinct()
-    unresolved = refs.join(known, "v", "left_anti").select(
-        "person_id", F.lit("unresolved_ref").alias("rule"), F.col("v").alias("detail"))
-    too_many = (refs.where(F.col("slot").isin(*SINGLE_SLOTS)).groupBy("person_id", "slot")
+    refs = entries.select(*document, "person_id", "s.slot", "s.v").where(F.col("v").isNotNull())
+    known = rows.where(pid.isNotNull()).select(*document, pid.alias("v")).distinct()
+    unresolved = refs.join(known, [*document, "v"], "left_anti").select(
+        violation(F.col("person_id"), "unresolved_ref", F.col("v")))
+    too_many = (refs.where(F.col("slot").isin(*SINGLE_SLOTS)).groupBy(*document, "person_id", "slot")
                     .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                    .select("person_id", F.lit("too_many").alias("rule"), F.col("slot").alias("detail")))
-    empty = (rows.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0)
-                 .select(none.alias("person_id"), F.lit("empty_document").alias("rule"), none.alias("detail")))
-    return missing.unionByName(bad).unionByName(dup).unionByName(unresolved).unionByName(too_many) \
-        .unionByName(empty)
+                    .select(violation(F.col("person_id"), "too_many", F.col("slot"))))
+    found = missing.unionByName(bad).unionByName(dup).unionByName(unresolved).unionByName(too_many)
+    if document:
+        return found
+    return found.unionByName(rows.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0)
+                                 .select(violation(none, "empty_document", none)))
 
 
 # ---------------------------------------------------------------- table-level entries

@@ -39,8 +39,8 @@ PERSON_SCHEMA = StructType([
 ])
 
 
-def nest(rows: DataFrame) -> DataFrame:
-    """Flat document rows (id, names, gender, 12 slot columns) -> nested person rows."""
+def nest(rows: DataFrame, *kept: str) -> DataFrame:
+    """Flat document rows (id, names, gender, 12 slot columns) -> nested person rows, with the columns ``kept``."""
     single = [F.when(F.col(s).isNotNull(), F.struct(F.col(s).alias("_ref"))).alias(s) for s in SINGLE_SLOTS]
     many = [F.when(F.size(F.col(s)) > 0, F.transform(F.col(s), lambda v: F.struct(v.alias("_ref")))).alias(s)
             for s in MANY_SLOTS]
@@ -50,18 +50,31 @@ def nest(rows: DataFrame) -> DataFrame:
         any_slot = c if any_slot is None else any_slot | c
     for s in MANY_SLOTS:
         any_slot = any_slot | (F.coalesce(F.size(F.col(s)), F.lit(0)) > 0)
-    return rows.select(F.col("id").alias("_id"), "firstname", "surname", "gender",
+    return rows.select(*kept, F.col("id").alias("_id"), "firstname", "surname", "gender",
                        F.when(any_slot, F.struct(*single, *many)).alias("relations"))
 
 
+def _document_writer(nested: DataFrame):
+    return (nested.write.mode("overwrite").format("xml")
+                  .option("rootTag", "people").option("rowTag", "person").option("indent", "  "))
+
+
 def write_people(rows: DataFrame, path: str, files: int | None = None) -> None:
     """Write flat document rows as formatted people XML documents under ``path``."""
     nested = nest(rows)
     if files:
         nested = nested.repartition(files)
-    (nested.write.mode("overwrite").format("xml")
-           .option("rootTag", "people").option("rowTag", "person").option("indent", "  ")
-           .save(path))
+    _document_writer(nested).save(path)
+
+
+def write_people_by(rows: DataFrame, document: str, path: str) -> None:
+    """Write one XML document for each value of the column ``document``, into a folder of its own.
+
+    A document is one file and so is written by one task, which passes its people
+    on one by one.  Documents that ``rows`` has no people for stay as they are.
+    """
+    nested = nest(rows, document).repartition(document)
+    _document_writer(nested).partitionBy(document).option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def read_people_records(spark: SparkSession, path: str) -> DataFrame:

@@ -24,6 +24,12 @@ def test_messages_match_sql(spark, folder):
     assert_same(crawl.crawl_reachability(spark, d), duck(d), crawl_sql.CRAWL_REACHABILITY_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dead_links_match_sql(spark, folder):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(crawl.dead_links(spark, d), duck(d), crawl_sql.DEAD_LINKS_SQL)
+
+
 def _serial_bfs(rows, roots):
     latest = {}
     for fetch_id, path, status, body in rows:
