@@ -37,11 +37,27 @@ def test_stock_alert_stream_equals_batch_across_restart(spark, sf01, scratch):
     shutil.copytree(f"{scratch}/staged/part2", f"{src}/again")
     q = stock.start_alerts(spark, f"{src}/*", f"{scratch}/alerts", f"{scratch}/ckpt", max_files_per_trigger=2)
     q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/alerts").collect())
+    got = sorted(tuple(r) for r in stock.written_alerts(spark, f"{scratch}/alerts").collect())
     want = sorted(tuple(r) for r in inventory.stock_alerts(spark, sf01).collect())
     assert got == want
 
 
+def test_stock_stream_replaces_a_repeated_epoch(spark, scratch):
+    import os
+    moves = [(1, "a", "w", 8, None), (2, "a", "w", 5, None), (2, "a", "w", 5, None), (3, "b", "w", None, None)]
+    later = [(2, "a", "w", 5, None), (4, "a", "w", -9, None), (5, "a", "w", 7, None), (6, "b", "w", 10, None)]
+    for i, rows in enumerate([moves, later]):
+        spark.createDataFrame(rows, stock.MOVE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/part{i}")
+        stock.start_alerts(spark, f"{scratch}/feed/*", f"{scratch}/alerts", f"{scratch}/ckpt").awaitTermination()
+    want = [(2, "a", "w", 5, 13), (5, "a", "w", 7, 11), (6, "b", "w", 10, 10)]
+    assert sorted(map(tuple, stock.written_alerts(spark, f"{scratch}/alerts").collect())) == want
+    # as if the query had stopped after writing the second epoch, before noting that it was done
+    os.rename(f"{scratch}/ckpt/commits/1", f"{scratch}/commit-lost")
+    os.rename(f"{scratch}/ckpt/commits/.1.crc", f"{scratch}/commit-lost.crc")
+    stock.start_alerts(spark, f"{scratch}/feed/*", f"{scratch}/alerts", f"{scratch}/ckpt").awaitTermination()
+    assert sorted(map(tuple, stock.written_alerts(spark, f"{scratch}/alerts").collect())) == want
+
+
 def test_chunk_stream_equals_batch_across_restart(spark, sf01, scratch):
     from tests.text_lines import write_lines_for_test
     write_lines_for_test(spark, sf01, f"{scratch}/all")
