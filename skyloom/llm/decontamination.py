@@ -20,15 +20,16 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from skyloom._shipping import ship_by_value
+from skyloom.operators.frontier import cut
 from skyloom.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -147,47 +148,52 @@ class ItemIndex:
                 found[number] = {"item_id": item_id, "score": score, "question": asks, "answer": answers}
 
 
-def item_indexes(benchmark: DataFrame, items_per_index: int = ITEMS_PER_INDEX) -> list[ItemIndex]:
-    """Indexes over ``benchmark(item_id, text)``, each of about ``items_per_index`` items.
+@F.arrow_udf(ArrayType(StringType()))
+def split_words(texts: pa.Array) -> pa.Array:
+    return pa.array([words(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    Word statistics cover the whole benchmark.  Items without words or without
-    an id are left out; repeated rows count once.
+
+def item_indexes(benchmark: DataFrame, items_per_index: int = ITEMS_PER_INDEX) -> Iterator[ItemIndex]:
+    """Indexes over ``benchmark(item_id, text)``, each of about ``items_per_index`` items, one after the other.
+
+    Word statistics cover the whole benchmark and stay in Spark; only the items
+    of one index and the counts of their words are gathered at a time.  Items
+    without words or without an id are left out; repeated rows count once.
     """
-    split = F.udf(lambda text: words(text), "array<string>")
-    items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
-                      .distinct().withColumn("words", split("text")).where(F.size("words") > 0))
+    items = cut(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
+                         .distinct().withColumn("words", split_words("text")).where(F.size("words") > 0))
     totals = items.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("mean")).first()
     n_indexes = -(-totals["n"] // items_per_index)
     items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, n_indexes))))
     listed = items.select("part", F.explode(F.array_distinct("words")).alias("word"))
-    word_items = listed.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    indexes = []
+    word_items = cut(listed.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     for part in range(n_indexes):
         own = items.where(F.col("part") == part).orderBy("item_id", "text").select("item_id", "text").collect()
         counts = word_items.join(listed.where(F.col("part") == part), "word", "left_semi").collect()
         if own:
-            indexes.append(ItemIndex([tuple(r) for r in own], dict(map(tuple, counts)), totals["n"], totals["mean"]))
-    return indexes
+            yield ItemIndex([tuple(r) for r in own], dict(map(tuple, counts)), totals["n"], totals["mean"])
 
 
-def leaked_items(indexes: list[ItemIndex], text: str | Column = "text") -> Column:
-    """Column with the test items that each whole text holds, with their scores (null and empty texts: none)."""
-    def column(index: ItemIndex) -> Column:
-        @F.arrow_udf(MATCH)
-        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question", pa.float64()),
-                                       ("answer", pa.float64())]))
-            for texts in batches:
-                yield pa.array(index.search(texts.to_pylist()), kind)
+def leaked_items(index: ItemIndex, text: str | Column = "text") -> Column:
+    """Column with the items of ``index`` that each whole text holds, with their scores (null and empty texts: none)."""
+    @F.arrow_udf(MATCH)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question", pa.float64()),
+                                   ("answer", pa.float64())]))
+        for texts in batches:
+            yield pa.array(index.search(texts.to_pylist()), kind)
 
-        return search(text)
+    return search(text)
 
-    return reduce(F.concat, map(column, indexes)) if indexes else F.array().cast(MATCH)
 
+def leaks(docs: DataFrame, benchmark: DataFrame, items_per_index: int = ITEMS_PER_INDEX) -> DataFrame:
+    """(doc_id, item_id, score, question, answer) for every test item found in a document of ``docs(doc_id, text)``.
 
-def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, score, question, answer) for every test item found in a document of ``docs(doc_id, text)``."""
-    found = docs.select("doc_id", F.explode(leaked_items(item_indexes(benchmark), docs["text"])).alias("found"))
+    What one index finds is stored before the next one is built.
+    """
+    found = docs.select("doc_id", F.explode(F.array().cast(MATCH)).alias("found"))
+    for index in item_indexes(benchmark, items_per_index):
+        found = found.unionByName(cut(docs.select("doc_id", F.explode(leaked_items(index, docs["text"])).alias("found"))))
     return found.select("doc_id", "found.*")
 
 
@@ -196,6 +202,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def keep_unleaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their own columns."""
-    return docs.where(F.size(leaked_items(item_indexes(benchmark), docs["text"])) == 0)
+def keep_unleaked(docs: DataFrame, benchmark: DataFrame, items_per_index: int = ITEMS_PER_INDEX) -> DataFrame:
+    """The documents that hold no benchmark item, with their own columns.
+
+    What one index leaves is stored before the next one searches it.
+    """
+    for number, index in enumerate(item_indexes(benchmark, items_per_index)):
+        docs = cut(docs) if number else docs
+        docs = docs.where(F.size(leaked_items(index, docs["text"])) == 0)
+    return docs
