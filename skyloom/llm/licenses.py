@@ -7,7 +7,10 @@ are counted by that distance (the diagonal).  Neighbouring diagonals belong to
 one copy with a few words added or left out.  A changed word spoils every run
 that holds it, so each vote also compares the words around its run.  A copy
 counts when enough of the template's words are found in it, and gives way to a
-template that fits the same place better.
+template that fits the same place better: a whole license to its first sentence.
+
+Templates are a table, ``(text, label, sure)``; ``known_templates`` gives the
+phrases, sentences and whole texts that come with this module.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyloom.llm.license_texts import WHOLE_TEXTS
 from skyloom.llm.spans import row_key
 from skyloom.sources.tables import read_table
 
@@ -57,16 +61,24 @@ def runs(found: Column) -> Column:
         F.array(*(F.get(found, i + k) for k in AROUND)).alias("around")))
 
 
-def templates(spark: SparkSession) -> DataFrame:
-    """(template, label, sure, size, at, run, around): one row for each run of each template of ``size`` words."""
-    listed = [F.struct(F.lit(text).alias("template"), F.lit(label).alias("label"), F.lit(sure).alias("sure"))
-              for sure, texts in ((True, PHRASES), (False, NOTICES)) for text, label in texts.items()]
-    rows = spark.range(1).select(F.explode(F.array(*listed)).alias("t")).select("t.*", runs(words(F.col("t.template")))
-                                                                              .alias("runs"))
-    return rows.select("template", "label", "sure", (F.size("runs") + RUN - 1).alias("size"), F.inline("runs"))
+def known_templates(spark: SparkSession) -> DataFrame:
+    """(text, label, sure) of the templates of this module; sure ones count only word for word."""
+    listed = [F.struct(F.lit(text).alias("text"), F.lit(label).alias("label"), F.lit(sure).alias("sure"))
+              for sure, texts in ((True, PHRASES.items()), (False, NOTICES.items()),
+                                  (False, ((text, label) for label, text in WHOLE_TEXTS.items()))) for text, label in texts]
+    return spark.range(1).select(F.inline(F.array(*listed)))
+
+
+def template_runs(templates: DataFrame) -> DataFrame:
+    """(template, label, sure, size, at, run, around): one row for each run of each template of ``size`` words.
+
+    Templates of fewer than ``RUN`` words have no run and are never found.
+    """
+    rows = templates.select(F.xxhash64("text").alias("template"), "label", "sure", runs(words(F.col("text"))).alias("runs"))
+    return rows.distinct().select("template", "label", "sure", (F.size("runs") + RUN - 1).alias("size"), F.inline("runs"))
 
 
-def license_places(docs: DataFrame) -> DataFrame:
+def license_places(docs: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """(doc_id, key, label, sure, start, coverage) of every template copy in ``docs(doc_id, text)``.
 
     ``start`` is the word of the text where the copy begins and ``coverage`` the
@@ -77,10 +89,11 @@ def license_places(docs: DataFrame) -> DataFrame:
     rolled = found.select("doc_id", "key", F.inline(runs(F.col("w"))))
     rolled = rolled.select("doc_id", "key", F.xxhash64("run").alias("hash"), "run", "around",
                            F.col("at").alias("place"))
-    known = templates(docs.sparkSession).withColumn("hash", F.xxhash64("run")).withColumnsRenamed(
-        {"run": "known_run", "around": "known_around"})
-    # the templates above are all there are, so this table has a fixed size
-    votes = rolled.join(F.broadcast(known), "hash").where("run = known_run").withColumn("diagonal", F.expr("place - at"))
+    known = template_runs(known_templates(docs.sparkSession) if templates is None else templates)
+    known = known.withColumn("hash", F.xxhash64("run")).withColumnsRenamed({"run": "known_run", "around": "known_around"})
+    if templates is None:  # the module's own templates have a fixed size; Spark decides about other tables
+        known = F.broadcast(known)
+    votes = rolled.join(known, "hash").where("run = known_run").withColumn("diagonal", F.expr("place - at"))
     same = ["doc_id", "key", "template", "label", "sure", "size"]
     agreeing = [F.when(F.get("around", F.lit(i)) == F.get("known_around", F.lit(i)), F.col("at") + k)
                 for i, k in enumerate(AROUND)]
@@ -101,9 +114,11 @@ def license_places(docs: DataFrame) -> DataFrame:
                   .select("doc_id", "key", "label", "sure", "start", "coverage"))
 
 
-def license_report(docs: DataFrame) -> DataFrame:
+def license_report(docs: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Licenses that each row of ``docs(doc_id, text)`` names; null and empty texts name none.
 
+    ``templates(text, label, sure)`` replaces the templates of this module.
+
     Rows without a doc_id keep their word count but are not looked up.
     """
     sure = F.col("sure")
@@ -111,7 +126,7 @@ def license_report(docs: DataFrame) -> DataFrame:
     def joined(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(labels)), ",")
 
-    named = license_places(docs).groupBy("doc_id", "key").agg(
+    named = license_places(docs, templates).groupBy("doc_id", "key").agg(
         F.count(F.when(sure, 1)).alias("n_base"), F.min(F.when(sure, F.col("start").cast("long"))).alias("first_word"),
         F.max(F.when(sure, F.col("start").cast("long"))).alias("last_word"),
         joined(F.when(sure, F.col("label"))).alias("base_labels"), joined(F.col("label")).alias("labels"),
