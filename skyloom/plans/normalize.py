@@ -83,7 +83,7 @@ def unique_pairs(pairs: DataFrame, left: str = "person1_id", right: str = "perso
 
 
 def same_attribute_pairs(pairs: DataFrame, person: DataFrame, column: str = "gender") -> DataFrame:
-    """Pairs whose two persons share ``column``; the reference applies it to spouses' gender."""
+    """Pairs whose two persons share ``column``: for spouses and gender, the pairs of one gender."""
     a = person.select(F.col("id").alias("person1_id"), F.col(column).alias("_a"))
     b = person.select(F.col("id").alias("person2_id"), F.col(column).alias("_b"))
     return (pairs.join(a, "person1_id").join(b, "person2_id").where(F.col("_a") == F.col("_b"))

@@ -130,3 +130,13 @@ def test_constraint_rules_and_cascade(spark):
                                      "sibling_of": sibling}, ids)
     assert after["person"].count() == 1 and after["parent_of"].count() == 0
     assert after["spouse_of"].count() == 0 and after["sibling_of"].count() == 0
+
+
+def test_spouses_of_one_gender(spark, sf001):
+    gender = {r.id: r.gender for r in normalize.normalized_persons(spark, sf001).collect()}
+    pairs = normalize.unique_spouse_pairs(spark, sf001).collect()
+    want = {(r.person1_id, r.person2_id, gender[r.person1_id]) for r in pairs if gender[r.person1_id] == gender[r.person2_id]}
+    assert {tuple(r) for r in normalize.spouse_gender_conflicts(spark, sf001).collect()} == want
+    people_of = spark.createDataFrame([("a", True), ("b", True), ("c", False), ("d", None), ("e", None)], "id string, gender boolean")
+    couples = spark.createDataFrame([("a", "b"), ("a", "c"), ("d", "e"), ("a", "x")], "person1_id string, person2_id string")
+    assert [tuple(r) for r in normalize.same_attribute_pairs(couples, people_of).collect()] == [("a", "b", True)]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
+from xml.etree import ElementTree
 
 import pytest
 
@@ -147,3 +149,23 @@ def test_relative_gaps(spark):
         '<siblings-number value="3"/></person>']))
     got = {(r.person_id, r.kind, r.declared, r.found) for r in c.relative_gaps().collect()}
     assert got == {("P000001", "siblings", 2, 1), ("P000002", "siblings", 3, 0)}
+
+
+def test_profile_equals_plain_counting(spark, sf001):
+    def attributes(element, path):
+        for name, value in element.attrib.items():
+            yield f"{path}/@{name}", value
+        for child in element:
+            yield from attributes(child, f"{path}/{child.tag}")
+
+    counts = {}
+    for row in spark.read.parquet(f"{sf001}/person_fragments.parquet").collect():
+        try:
+            root = ElementTree.fromstring(row.xml)
+        except ElementTree.ParseError:
+            continue
+        for path, value in attributes(root, root.tag):
+            counts.setdefault(path, Counter())[value] += 1
+    want = {(path, value, n) for path, found in counts.items()
+            for value, n in sorted(found.items(), key=lambda x: (-x[1], x[0].encode()))[:4]}
+    assert {tuple(r) for r in people.profile_paths(spark, sf001, k=4).collect()} == want

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -121,3 +122,24 @@ def test_refresh_job_is_idempotent(spark, sf001, scratch):
     listed = spark.read.parquet(f"{scratch}/price_list")
     assert listed.count() == pricing.price_list_refresh(spark, sf001).count()
     assert listed.where(F.col("recommended_price").isNull()).count() == 0
+
+
+def test_approximate_medians_stay_near_the_middle(spark, sf01):
+    medians = {}
+    for r in pricing.flight_sales_history(spark, sf01).collect():
+        for key in ((1, r.route_no, r.airplane_code, r.fare_conditions),
+                    (2, r.departure_airport, r.arrival_airport, r.fare_conditions)):
+            medians.setdefault(key, []).append(r)
+    rules = pricing.approx_fare_medians(spark, sf01).collect()
+    seen = set()
+    for r in rules:
+        key = ((1, r.route_no, r.airplane_code, r.fare_conditions) if r.priority == 1 else
+               (2, r.departure_airport, r.arrival_airport, r.fare_conditions))
+        flights = medians[key]
+        prices, n = sorted(float(f.median_price) for f in flights), len(flights)
+        low, high = max(1, math.floor(0.49 * n)), min(n, math.ceil(0.51 * n))
+        assert prices[low - 1] - 1e-9 <= r.approx_price <= prices[high - 1] + 1e-9, key
+        assert (r.min_price, r.max_price) == (min(f.min_price for f in flights), max(f.max_price for f in flights))
+        assert (r.sample_count, r.sample_flights) == (sum(f.tickets_sold for f in flights), n)
+        seen.add(key)
+    assert seen == {k for k, f in medians.items() if len(f) >= pricing.MIN_FLIGHTS} and len(seen) == len(rules)
