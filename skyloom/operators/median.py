@@ -21,10 +21,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyloom.operators.spread import spread
+
 
 def median_by(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
               partial: Sequence[Column] = (), final: Sequence[Column] = (),
-              count_out: str = "n", distinct_by: Sequence[str] = ()) -> DataFrame:
+              count_out: str = "n", distinct_by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Per ``keys``: the continuous (interpolated) median of ``value`` and its count.
 
     Rows with a null ``value`` are ignored.  ``partial`` are aggregate columns
@@ -36,15 +38,18 @@ def median_by(df: DataFrame, keys: Sequence[str], value: str, out: str = "median
     keys, value and those columns count once.  Repeats are dropped on the whole
     row, so that rows of one much repeated value are spread over all tasks and
     already counted there before they meet.
+
+    ``tasks`` is the number of tasks that share the rows, and then the counts;
+    without it the planner decides.
     """
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull())
     if distinct_by:
-        rows = rows.select(*keys, value, *distinct_by).distinct()
+        rows = spread(rows.select(*keys, value, *distinct_by), tasks, *keys, value, *distinct_by).distinct()
     counted = (rows.groupBy(*keys, value)
                  .agg(F.count(F.lit(1)).alias("_c"), *partial))
     w = Window.partitionBy(*keys).orderBy(value)
-    ranked = (counted
+    ranked = (spread(counted, tasks, *keys)
               .withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .withColumn("_n", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
     # 0-based ranks of the two middle values: floor and ceil of (n - 1) / 2.

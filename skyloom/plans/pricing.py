@@ -1,9 +1,10 @@
 """Fare pricing: sales history -> three tiers of median-price rules -> a price
 for every class of every future flight.
 
-Segments of past flights are kept first.  Exact repeats are then dropped on the
-whole row, and sales are counted per (flight, class, price) with a map-side
-reduction, so neither a hot flight nor a hot price meets in one task.  Medians
+Exact repeats of a segment are dropped on the whole row, and sales are counted per
+(flight, class, price) with a map-side reduction, so neither a hot flight nor a
+hot price meets in one task.  Past flights are picked from those counts: segments
+that met their flight first would put a hot flight in one task.  Medians
 come from those counts with a spilling window sort (``operators.median``): a
 charter flight holding a large share of all sales costs one sorted run of its
 distinct prices, not one in-memory map of all rows.
@@ -28,6 +29,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 from skyloom.functions import as_instant, instant_lit, money, percent
 from skyloom.operators.frontier import cut, work_folder
 from skyloom.operators.median import approx_median_by, median_by
+from skyloom.operators.spread import tasks_for
 from skyloom.operators.validity import join_valid_version
 from skyloom.sources.stored import preview, store
 from skyloom.sources.tables import Tables
@@ -71,11 +73,9 @@ def _history(segments: DataFrame, flights: DataFrame, routes: DataFrame, as_of)
     """Sales history with an extra exact decimal ``median_exact`` column."""
     past = flights_with_route(past_flights(flights, as_of).select(
         "flight_id", "route_no", "scheduled_departure", "status"), routes)
-    sold = segments.select("ticket_no", "flight_id", "fare_conditions", "price").join(
-        past.select("flight_id"), "flight_id", "left_semi")
     stats = median_by(
-        sold, ["flight_id", "fare_conditions"], "price", out="median_exact",
-        distinct_by=["ticket_no"], partial=[],
+        segments, ["flight_id", "fare_conditions"], "price", out="median_exact",
+        distinct_by=["ticket_no"], partial=[], tasks=tasks_for(segments.count(), segments),
         final=[F.min("price").alias("min_price"),
                F.max("price").alias("max_price"),
                F.sum(F.col("price") * F.col("_c")).alias("_sum")],

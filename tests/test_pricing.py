@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from skyloom.operators import spread
 from skyloom.plans import pricing, pricing_sql
 from tests.compare import assert_same, duck
 
@@ -47,7 +49,7 @@ def _ts(s):
     return datetime.fromisoformat(s).replace(tzinfo=timezone.utc)
 
 
-def _toy(spark, prices_by_flight, as_of="2025-12-01"):
+def _toy_tables(spark, prices_by_flight):
     flights, segments = [], []
     for i, prices in enumerate(prices_by_flight, start=1):
         flights.append(Row(flight_id=i, route_no="R1", status="Arrived",
@@ -61,7 +63,11 @@ def _toy(spark, prices_by_flight, as_of="2025-12-01"):
     seg = spark.createDataFrame(segments, "ticket_no string, flight_id long, fare_conditions string, price decimal(10,2)")
     rt = spark.createDataFrame(routes, "route_no string, valid_from timestamp, valid_to timestamp, "
                                        "departure_airport string, arrival_airport string, airplane_code string")
-    hist = pricing._history(seg, fl, rt, pricing.AS_OF)
+    return seg, fl, rt
+
+
+def _toy(spark, prices_by_flight):
+    hist = pricing._history(*_toy_tables(spark, prices_by_flight), pricing.AS_OF)
     return hist, pricing.derive_rules(hist)
 
 
@@ -100,6 +106,21 @@ def test_repeated_rows_and_future_sales_do_not_count(spark):
     assert [(r.flight_id, r.tickets_sold, r.median_price, r.avg_price) for r in rows] == [(1, 3, 10.0, Decimal(20))]
 
 
+def test_sales_of_a_hot_flight_are_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    segments, flights, routes = _toy_tables(spark, [["100"] * 300 + ["200"] * 301, ["300"]])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = pricing._history(segments, flights, routes, pricing.AS_OF)
+        dealt = re.findall(r"hashpartitioning\(([^()]*ticket_no[^()]*), (\d+)\)",
+                           history._jdf.queryExecution().executedPlan().toString())
+        assert [(keys.count("#"), int(tasks)) for keys, tasks in dealt] == [(4, max(61, spark.sparkContext.defaultParallelism))]
+        assert {(r.flight_id, r.tickets_sold, r.median_price) for r in history.collect()} == {(1, 601, 200.0), (2, 1, 300.0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_departure_on_version_boundary_takes_later_version(spark):
     fl = spark.createDataFrame([Row(flight_id=1, scheduled_departure=_ts("2025-12-01"), route_no="R")])
     rt = spark.createDataFrame([
