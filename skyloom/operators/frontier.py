@@ -61,10 +61,12 @@ def grow(start: DataFrame, follow: Callable[[DataFrame], DataFrame], level: str,
     the rows of ``start``.  Each round checkpoints only its new rows, so every row
     is written once; the visited set is the union of the level checkpoints, folded
     into one checkpoint every ``consolidate_every`` rounds to keep the plan short.
+    It is merged with the new rows: a broadcast would send all of it through the
+    driver in each round.
     """
     frontier = visited = cut(start.distinct().withColumn(level, F.lit(first)))
     for reached in count(first + 1):
-        step, found = cut_counted(follow(frontier).distinct().join(visited, start.columns, "left_anti")
+        step, found = cut_counted(follow(frontier).distinct().join(visited.hint("merge"), start.columns, "left_anti")
                                                   .withColumn(level, F.lit(reached)))
         if found == 0:
             return visited
@@ -82,7 +84,7 @@ def bfs_levels(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str =
     ``edges(src, dst)`` may contain repeats and cycles; ``roots(node)`` may
     name nodes without edges.
     """
-    e = cut(edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct())
+    e = cut(edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct()).hint("merge")
     return grow(roots.select(node),
                 lambda frontier: frontier.join(e, frontier[node] == e["_s"]).select(F.col("_d").alias(node)),
                 depth, consolidate_every=consolidate_every)
@@ -91,6 +93,6 @@ def bfs_levels(edges: DataFrame, roots: DataFrame, src: str = "src", dst: str =
 def closure(edges: DataFrame, src: str, dst: str, steps: str) -> DataFrame:
     """Every (src, dst) joined by a path of edges, with its fewest ``steps``; a node on a cycle reaches itself."""
     e = cut(edges.select(F.col(src), F.col(dst)).distinct())
-    onward = e.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
+    onward = e.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).hint("merge")
     return grow(e, lambda frontier: frontier.join(onward, frontier[dst] == onward["_s"])
                                             .select(src, F.col("_d").alias(dst)), steps, first=1)

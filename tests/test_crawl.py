@@ -8,6 +8,8 @@ from collections import deque
 
 import pytest
 
+from skyloom.operators import frontier
+from skyloom.operators.frontier import cut_counted
 from skyloom.plans import crawl, crawl_sql
 from tests.compare import assert_same, duck
 
@@ -85,3 +87,17 @@ def test_whole_body_decides_validity(spark):
     got = {r.path: (r.parsed, r.message, r.links) for r in crawl.link_pages(rows).collect()}
     assert [got[f"/{i}"][0] for i in range(len(bodies))] == [False, True, True, True, *[False] * 7, True]
     assert got["/3"] == (True, "a", [])
+
+
+def test_walk_sends_neither_links_nor_reached_pages_through_the_spark_driver(spark, monkeypatch):
+    plans = []
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_counted(df)
+
+    monkeypatch.setattr(frontier, "cut_counted", seen)
+    links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "src string, dst string")
+    levels = frontier.bfs_levels(links, spark.createDataFrame([("a",)], "node string"))
+    assert {(r.node, r.depth) for r in levels.collect()} == {("a", 0), ("b", 1), ("c", 2)}
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
