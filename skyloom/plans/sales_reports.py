@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from skyloom.functions import day_in_zone
+from skyloom.operators.frontier import cut
 from skyloom.operators.scan import positions_in_groups, running_total
 from skyloom.operators.validity import join_valid_version
 from skyloom.plans.pricing import AS_OF, class_capacity, future_flights, operated, past_flights
@@ -56,17 +57,29 @@ def legs_without_seat(segments: DataFrame, tickets: DataFrame, bookings: DataFra
             .select(*group, "ticket_no", "book_ref", "capacity", "position"))
 
 
+def _busy_passengers(legs: DataFrame) -> DataFrame:
+    """Passengers with two legs that touch one UTC day or with a flight over more than two days; no others can have a clash."""
+    first, last = (F.floor(F.col(at) / DAY_MICROS) for at in ("leaves", "lands"))
+    long = F.coalesce(last - first > 1, F.lit(False))
+    return (legs.select("passenger_id", long.alias("long"), F.explode(F.array_distinct(F.array(first, last))).alias("day"))
+                .groupBy("passenger_id", "day").agg(F.count(F.lit(1)).alias("legs"), F.max("long").alias("long"))
+                .where((F.col("legs") > 1) | F.col("long")).select("passenger_id").distinct())
+
+
 def clashing_legs(segments: DataFrame, tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Legs of passengers who cannot take them all, with the number of legs that each one clashes with.
 
     The flights that overlap one are those that depart before it arrives, less
     those that have arrived by the time it departs, so no pair of legs is built.
     A flight that doesn't arrive later than it departs clashes with itself only.
+    Only passengers with two legs on one day, or a flight over more than two days,
+    are looked at that closely.
     """
     times = operated(flights).select("flight_id", F.unix_micros("scheduled_departure").alias("leaves"),
                                      F.unix_micros("scheduled_arrival").alias("lands"))
-    legs = (segments.select("ticket_no", "flight_id").distinct().join(tickets.select("ticket_no", "passenger_id"),
-                                                                      "ticket_no").join(times, "flight_id"))
+    legs = cut(segments.select("ticket_no", "flight_id").repartition("ticket_no").distinct()
+               .join(tickets.select("ticket_no", "passenger_id"), "ticket_no").join(times, "flight_id"))
+    legs = cut(legs.join(_busy_passengers(legs), "passenger_id", "left_semi"))
     held = legs.groupBy("passenger_id", "flight_id", "leaves", "lands").agg(F.count(F.lit(1)).alias("legs"))
 
     def event(at: str, departed: Column, arrived: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from skyloom.operators.scan import positions_in_groups
+from skyloom.operators.scan import positions_in_groups, running_total
 from skyloom.plans import inventory, inventory_sql, sales_reports, sales_reports_sql
 from tests.compare import assert_same, duck
 
@@ -46,3 +46,23 @@ def test_flights_that_touch_do_not_clash(spark):
     segments = spark.createDataFrame(sold, "ticket_no string, flight_id long")
     got = {tuple(r)[1:] for r in sales_reports.clashing_legs(segments, tickets, flights).collect()}
     assert got == {("a", 2, 1, 0), ("a", 3, 3, 0), ("a", 4, 2, 1), ("b", 4, 2, 1), ("a", 5, 1, 1), ("b", 5, 1, 1)}
+
+
+def test_only_passengers_with_flights_close_in_time_are_compared(spark, monkeypatch):
+    compared = set()
+
+    def seen(df, *args, **kwargs):
+        compared.update(r.passenger_id for r in df.select("passenger_id").distinct().collect())
+        return running_total(df, *args, **kwargs)
+
+    monkeypatch.setattr(sales_reports, "running_total", seen)
+    flights = spark.sql("""SELECT * FROM VALUES
+        (1L, 'Arrived', TIMESTAMP'2025-06-01 10:00:00Z', TIMESTAMP'2025-06-01 12:00:00Z'),
+        (2L, 'Arrived', TIMESTAMP'2025-06-09 10:00:00Z', TIMESTAMP'2025-06-09 12:00:00Z'),
+        (3L, 'Arrived', TIMESTAMP'2025-06-07 10:00:00Z', TIMESTAMP'2025-06-11 12:00:00Z')
+        AS t(flight_id, status, scheduled_departure, scheduled_arrival)""")
+    tickets = spark.createDataFrame([("a", "apart"), ("b", "long")], "ticket_no string, passenger_id string")
+    segments = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("b", 3)], "ticket_no string, flight_id long")
+    clashes = {tuple(r) for r in sales_reports.clashing_legs(segments, tickets, flights).collect()}
+    assert clashes == {("long", "b", 2, 1, 0), ("long", "b", 3, 1, 0)}
+    assert compared == {"long"}
