@@ -14,11 +14,15 @@ Requests that ask for the same airports, day and class are searched once.  The
 search goes level by level, one leg at a time, and drops paths that cannot be in
 the answer:
 
-* what ends at a destination is found first; a search retires once its levels
-  give ``limit`` results, because paths with fewer connections always rank first;
-* a path goes on only if it arrives before the last departure that can still lead
-  to a destination in the legs left (``_onward``, from a small table of airport
-  pairs);
+* a search retires once its levels give ``limit`` results, because paths with fewer
+  connections always rank first;
+* the last two legs are chosen airport by airport before any flight is looked up: the
+  lowest fares between airports tell what a way to a destination costs at least.  The
+  cheapest ways are flown first (``_price_bound``); if they give enough results, ways
+  that cost more than these are left out;
+* a path goes on only if it has not been at every destination, and arrives before the
+  last departure that can still lead to one in the legs left (``_onward``, from a small
+  table of airport pairs);
 * paths that have visited the same airports and end with the same flight can go
   on in the same ways, so only the cheapest ``limit`` of them are kept.
 
@@ -43,6 +47,8 @@ DEFAULT_MAX_CONNECTIONS = 5
 DEFAULT_LIMIT = 50
 LAYOVER_HOURS = 1
 DAY_SECONDS = 86_400
+CHANGED_BY_LEG = {"flight_ids", "airports", "at", "arrived", "total_price", "arrival_airport"}
+AMPLE = 16  # legs are counted whether or not they connect, so a bound is sought among this many times the results wanted
 
 
 def search_requests(requests: DataFrame) -> DataFrame:
@@ -83,14 +89,20 @@ def _searches(req: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame
     return searches, asked.join(searches.select(*key, "search"), key).select("request_id", "search", "max_conn", "lim")
 
 
-def _onward(searches: DataFrame, legs: DataFrame, most: int) -> tuple[DataFrame, int]:
+def _airport_pairs(legs: DataFrame) -> DataFrame:
+    """Airports joined by a leg, per class: ``last`` departure, lowest ``fare`` and number of ``flights``."""
+    return legs.groupBy("booking_class", F.col("departure_airport").alias("at"), F.col("arrival_airport").alias("to")).agg(
+        F.max("scheduled_departure").alias("last"), F.min("recommended_price").alias("fare"),
+        F.count(F.lit(1)).cast("double").alias("flights"))
+
+
+def _onward(searches: DataFrame, pairs: DataFrame, most: int) -> tuple[DataFrame, int]:
     """(goal, at, left, until): who leaves ``at`` after ``until`` cannot reach the goal in ``left`` more legs.
 
     Waiting times are left out, so ``until`` may be late but never early.  Also
     returns the number of legs from which more make no difference.
     """
-    pairs = cut(legs.groupBy("booking_class", F.col("departure_airport").alias("at"),
-                             F.col("arrival_airport").alias("to")).agg(F.max("scheduled_departure").alias("last")))
+    pairs = pairs.select("booking_class", "at", "to", "last")
     goals = searches.select("goal", "booking_class", "dests").distinct()
     last = (goals.select("goal", "booking_class", F.explode("dests").alias("to")).join(pairs, ["booking_class", "to"])
                  .groupBy("goal", "booking_class", "at").agg(F.max("last").alias("until")))
@@ -134,10 +146,10 @@ def _extended(paths: DataFrame, legs: DataFrame, on: Sequence[str] = ("booking_c
     return (paths.join(legs.withColumnRenamed("departure_airport", "at"), list(on))
                  .where(F.col("scheduled_departure") > F.col("arrived") + F.make_interval(hours=F.lit(LAYOVER_HOURS)))
                  .where(~F.array_contains("airports", F.col("arrival_airport")))
-                 .select("search", "goal", "booking_class", "dests", "max_conn", "lim",
+                 .select(*(c for c in paths.columns if c not in CHANGED_BY_LEG),
                          F.array_append("flight_ids", F.col("flight_id")).alias("flight_ids"),
                          F.array_append("airports", F.col("arrival_airport")).alias("airports"),
-                         F.col("arrival_airport").alias("at"), F.col("scheduled_arrival").alias("arrived"), "departure",
+                         F.col("arrival_airport").alias("at"), F.col("scheduled_arrival").alias("arrived"),
                          (F.col("total_price") + F.col("recommended_price")).cast(DecimalType(18, 2)).alias("total_price")))
 
 
@@ -147,43 +159,87 @@ def _cheapest(paths: DataFrame, *of: Column | str) -> DataFrame:
     return paths.withColumn("_rank", rank).where(F.col("_rank") <= F.col("lim")).drop("_rank")
 
 
+def _ways(paths: DataFrame, *steps: DataFrame) -> DataFrame:
+    """Every path with each choice of airports, ``ahead``, that the airport pairs of ``steps`` may still lead it through.
+
+    No path that goes this way costs less than ``least``; ``flights`` tells how many
+    there are if all legs connect.
+    """
+    ways = paths.withColumns({"stop": F.col("at"), "ahead": F.array().cast("array<string>"), "least": F.col("total_price"),
+                              "flights": F.lit(1.0)})
+    for step in steps:
+        on = [c for c in ("goal", "booking_class") if c in step.columns]
+        step = step.withColumnsRenamed({"at": "stop", "flights": "_flights"})
+        ways = (ways.join(step, [*on, "stop"])
+                    .where(F.col("arrived") + F.make_interval(hours=F.lit(LAYOVER_HOURS)) < F.col("last"))
+                    .where(~F.array_contains("airports", F.col("to")) & ~F.array_contains("ahead", F.col("to")))
+                    .select(*paths.columns, F.col("to").alias("stop"), F.array_append("ahead", F.col("to")).alias("ahead"),
+                            (F.col("least") + F.col("fare")).cast(DecimalType(18, 2)).alias("least"),
+                            (F.col("flights") * F.col("_flights")).alias("flights")))
+    return ways
+
+
+def _flown(ways: DataFrame, legs: DataFrame, left: int) -> DataFrame:
+    """The cheapest ``lim`` paths of each search that take ``left`` more legs through the airports ``ahead``."""
+    for place in range(1, left + 1):
+        ways = _extended(ways.withColumn("arrival_airport", F.element_at("ahead", place)), legs,
+                         ["booking_class", "at", "arrival_airport"])
+    return _cheapest(ways, "search")
+
+
+def _price_bound(ways: DataFrame, legs: DataFrame, left: int) -> DataFrame:
+    """(search, bound): a price at which there are ``lim`` paths, for searches whose cheapest ways give so many."""
+    cheaper = Window.partitionBy("search").orderBy("least", "flight_ids", "ahead").rowsBetween(Window.unboundedPreceding, -1)
+    first = (ways.withColumn("_cheaper", F.coalesce(F.sum("flights").over(cheaper), F.lit(0.0)))
+                 .where(F.col("_cheaper") < AMPLE * F.col("lim")).drop("_cheaper"))
+    return (_flown(first, legs, left).groupBy("search")
+            .agg(F.max("total_price").alias("bound"), F.count(F.lit(1)).alias("_n"), F.first("lim").alias("_lim"))
+            .where(F.col("_n") >= F.col("_lim")).select("search", "bound"))
+
+
 def itineraries(requests: DataFrame, offers: DataFrame, flights: DataFrame, airports: DataFrame,
                 tz: str = "UTC") -> DataFrame:
     """request_id, flight_ids, origin, destination, departure, total_price, connections."""
     searches, members = _searches(search_requests(requests), airports)
     legs = cut(legs_for_search(offers, flights))
     most = searches.agg(F.max("max_conn")).first()[0] or 0
-    onward, settled = _onward(searches, legs, most)
+    pairs = cut(_airport_pairs(legs))
+    onward, settled = _onward(searches, pairs, most)
+    last_step = cut(searches.select("goal", "booking_class", F.explode("dests").alias("to")).distinct()
+                            .join(pairs, ["booking_class", "to"]))
 
     def hopeful(paths: DataFrame, connections: int) -> DataFrame:
         """Paths that may go on and can still reach a destination."""
         left = F.least(F.col("max_conn") - connections, F.lit(settled))
         return (paths.withColumn("left", left).join(onward, ["goal", "at", "left"])
                      .where(F.col("arrived") + F.make_interval(hours=F.lit(LAYOVER_HOURS)) < F.col("until"))
+                     .where(F.size(F.array_except("dests", "airports")) > 0)
                      .drop("left", "until"))
 
     def ended(paths: DataFrame, connections: int) -> DataFrame:
-        return (_cheapest(paths, "search")
-                .select("search", "lim", "flight_ids", F.get("airports", F.lit(0)).alias("origin"),
-                        F.col("at").alias("destination"), "departure", "total_price", F.lit(connections).alias("connections")))
+        return paths.select("search", "flight_ids", F.get("airports", F.lit(0)).alias("origin"),
+                            F.col("at").alias("destination"), "departure", "total_price",
+                            F.lit(connections).alias("connections"))
 
     paths = cut(_first_legs(searches, legs, tz))
-    results = cut(ended(paths.where(F.array_contains("dests", F.col("at"))), 0))
+    results = cut(ended(_cheapest(paths.where(F.array_contains("dests", F.col("at"))), "search"), 0))
     for connections in range(1, most + 1):
-        done = (results.groupBy("search").agg(F.count(F.lit(1)).alias("_n"), F.first("lim").alias("_lim"))
-                       .where(F.col("_n") >= F.col("_lim")).select("search"))
-        paths = paths.join(done, "search", "left_anti")
-        if connections > 1:
-            paths = _extended(paths, legs)
-        paths, going_on = cut_counted(_cheapest(hopeful(paths, connections - 1), "search", F.array_sort("airports"),
-                                                F.element_at("flight_ids", -1)))
-        if going_on == 0:
-            break
-        last_legs = _extended(paths.withColumn("arrival_airport", F.explode("dests")), legs,
-                              ["booking_class", "at", "arrival_airport"])
-        results = cut(results.unionByName(ended(last_legs, connections)))
+        found = results.groupBy("search").agg(F.count(F.lit(1)).alias("_n"))
+        wanted = (searches.where(F.col("max_conn") >= connections).join(found, "search", "left")
+                          .select("search", (F.col("lim") - F.coalesce("_n", F.lit(0))).alias("lim")).where(F.col("lim") > 0))
+        if connections > 2:
+            paths = _extended(paths.join(wanted.select("search"), "search", "left_semi"), legs)
+            paths, going_on = cut_counted(_cheapest(hopeful(paths, connections - 2), "search", F.array_sort("airports"),
+                                                    F.element_at("flight_ids", -1)))
+            if going_on == 0:
+                break
+        steps = [last_step] if connections == 1 else [pairs, last_step]
+        ways = _ways(paths.drop("lim").join(wanted, "search"), *steps)
+        bound = cut(_price_bound(ways, legs, len(steps)))
+        ways = ways.join(bound, "search", "left").where(F.col("bound").isNull() | (F.col("least") <= F.col("bound")))
+        results = cut(results.unionByName(ended(_flown(ways, legs, len(steps)), connections)))
     own = Window.partitionBy("request_id").orderBy("connections", "total_price", "flight_ids")
-    return (results.drop("lim").join(members, "search").where(F.col("connections") <= F.col("max_conn"))
+    return (results.join(members, "search").where(F.col("connections") <= F.col("max_conn"))
                    .withColumn("_rank", F.row_number().over(own)).where(F.col("_rank") <= F.col("lim"))
                    .select("request_id", "flight_ids", "origin", "destination", "departure", "total_price",
                            F.col("connections").cast(IntegerType())))

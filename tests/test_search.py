@@ -116,3 +116,36 @@ def test_many_ways_through_the_same_airports(spark):
     legs = search.legs_for_search(offers, flights).withColumnRenamed("booking_class", "fare_conditions").collect()
     got = _got(search.itineraries(requests, offers, flights, airports))
     assert got == serial_search(requests.collect(), legs, airports.collect()) and len({k[0] for k in got}) > 30
+
+
+def test_keeps_few_paths_where_cheap_ones_suffice(spark, monkeypatch):
+    # made-up timetable: one way out, then many airports and flights; only the way over one airport is cheap
+    start = datetime(2025, 12, 2, 8, tzinfo=UTC)
+    plan = [("AAA", "HUB", 0, 10)]
+    for via in range(20):
+        plan += [("HUB", f"V{via:02}", 5 + hour, 10 + via) for hour in range(20)]
+        plan += [(f"V{via:02}", "ZZZ", 20 + hour, 10) for hour in range(10)]
+    offers = spark.createDataFrame(
+        [(i, "Economy", src, dst, start + timedelta(hours=hour), Decimal(price), 5)
+         for i, (src, dst, hour, price) in enumerate(plan)],
+        "flight_id long, fare_conditions string, departure_airport string, arrival_airport string, "
+        "scheduled_departure timestamp, recommended_price decimal(10,2), free_seats long")
+    flights = offers.selectExpr("flight_id", "scheduled_departure + INTERVAL 30 MINUTES AS scheduled_arrival")
+    airports = spark.createDataFrame([(code, (code, None)) for code in sorted({leg[0] for leg in plan} | {"ZZZ"})],
+                                     "airport_code string, city struct<en: string, ru: string>")
+    requests = spark.createDataFrame(
+        [(1, "search", "AAA", "ZZZ", start.date(), "Economy", None, 40), (2, "search", "AAA", "AAA", start.date(), "Economy", None, 40)],
+        "request_id long, kind string, from_point string, to_point string, departure_date date, booking_class string, "
+        "max_connections int, result_limit int")
+    legs = search.legs_for_search(offers, flights).withColumnRenamed("booking_class", "fare_conditions").collect()
+    kept = []
+
+    def cut_counted(df, real=search.cut_counted):
+        out, rows = real(df)
+        kept.append(rows)
+        return out, rows
+
+    monkeypatch.setattr(search, "cut_counted", cut_counted)
+    got = _got(search.itineraries(requests, offers, flights, airports))
+    assert got == serial_search(requests.where("request_id = 1").collect(), legs, airports.collect()) and len(got) == 40
+    assert sum(kept) < 40
