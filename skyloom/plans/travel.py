@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from skyloom.functions import clock_text, day_in_zone, route_label
+from skyloom.operators.spread import spread, tasks_for
 from skyloom.plans import pricing
 from skyloom.sources.tables import Tables
 
@@ -73,7 +74,9 @@ def versions_between(routes: DataFrame, src: str, dst: str) -> DataFrame:
 # ---------------------------------------------------------------- bookings and passes
 
 def distinct_segments(segments: DataFrame) -> DataFrame:
-    return segments.select("ticket_no", "flight_id", "fare_conditions", "price").dropDuplicates()
+    """Every segment once; they are dealt out by whole row, to a number of tasks that follows the table."""
+    columns = ["ticket_no", "flight_id", "fare_conditions", "price"]
+    return spread(segments.select(*columns), tasks_for(segments.count(), segments), *columns).dropDuplicates()
 
 
 def distinct_passes(passes: DataFrame) -> DataFrame:

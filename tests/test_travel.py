@@ -74,3 +74,11 @@ def test_manifest_sorts_seats_as_text(spark):
 
 def test_unknown_city_is_empty(spark, sf001):
     assert travel.airports_in_city(spark, sf001, "No Such City").count() == 0
+
+
+def test_distinct_segments_are_shared_by_tasks_that_follow_the_table(spark, monkeypatch):
+    monkeypatch.setattr("skyloom.operators.spread.ROWS_PER_TASK", 10)
+    segments = spark.range(2000).selectExpr("string(id % 1000) AS ticket_no", "id % 3 AS flight_id", "'Economy' AS fare_conditions",
+                                            "CAST(5 AS DECIMAL(10,2)) AS price")
+    once = travel.distinct_segments(segments.unionByName(segments))
+    assert once.count() == segments.distinct().count() and once.rdd.getNumPartitions() == 400
